@@ -49,3 +49,12 @@ def rounded_quotient_sql(num: str, den: str, places: int = 2, times: int = 1) ->
 
 def seeded_bits_sql(seed: int, salt: str, key: str) -> str:
     return f"('0x' || substr(md5('{seed}:{salt}:' || {key}), 1, 13))::BIGINT"
+
+
+def rint_sql(expr: str, places: int = 2) -> str:
+    """Binary half-to-even rounding: scale, round to the nearest even integer, unscale."""
+    factor = float(10 ** places)
+    r = f"(({expr}) * {factor})"
+    return (f"((CASE WHEN {r} - floor({r}) > 0.5 THEN floor({r}) + 1 "
+            f"WHEN {r} - floor({r}) < 0.5 THEN floor({r}) "
+            f"WHEN floor({r}) % 2 = 0 THEN floor({r}) ELSE floor({r}) + 1 END) / {factor})")

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import round_half_even_binary, seeded_bits, seeded_unit
+from ledgerlens.functions.sqltext import (canonical_status_sql, completed_sql, rint_sql, seeded_bits_sql,
+                                          status_key_sql)
 from ledgerlens.functions.status import canonical_status, is_completed, status_key
 from ledgerlens.operators.joins import bounded_broadcast, salted_join
 from ledgerlens.operators.orderstats import at_or_before, cut_at_rank
@@ -191,3 +193,112 @@ def dataset_summary(txns: DataFrame, customers: DataFrame, products: DataFrame)
         F.col("transactions").cast("bigint"), F.col("completed").cast("bigint"),
         F.col("customers").cast("bigint"), F.col("products").cast("bigint"),
         F.col("injected").cast("bigint"), (F.col("_rows") - F.col("transactions")).cast("bigint").alias("repeated_rows"))
+
+
+# ------------------------------------------------------------ reference SQL
+
+_CLIPPED_PRODUCTS_SQL = f"""SELECT product_id, category,
+         CASE WHEN {rint_sql("unit_price")} < 1.99 THEN 1.99 WHEN {rint_sql("unit_price")} > 999.99 THEN 999.99
+              ELSE {rint_sql("unit_price")} END AS unit_price, merchant
+  FROM products"""
+
+DEDUPE_TRANSACTIONS_SQL = """
+SELECT transaction_id, customer_id, product_id, transaction_date, quantity, payment_method, status, total_amount,
+       ingested_at, anomaly_injected, count(*)::BIGINT AS copies
+FROM payment_txns
+GROUP BY ALL
+"""
+
+CLIP_PRICES_SQL = f"""
+{_CLIPPED_PRODUCTS_SQL}
+"""
+
+ENRICH_TRANSACTIONS_SQL = f"""
+WITH p AS ({_CLIPPED_PRODUCTS_SQL})
+SELECT t.transaction_id, t.customer_id, t.product_id, t.transaction_date, t.quantity, t.payment_method, t.status,
+       t.total_amount, p.unit_price, p.category, p.merchant, {rint_sql("t.quantity * p.unit_price")} AS list_amount
+FROM payment_txns t LEFT JOIN p ON t.product_id = p.product_id
+"""
+
+ADD_CALENDAR_SQL = """
+SELECT DISTINCT transaction_id, transaction_date, year(transaction_date)::INTEGER AS year,
+       month(transaction_date)::INTEGER AS month, dayname(transaction_date) AS day_of_week
+FROM payment_txns
+"""
+
+PREPARE_TRANSACTIONS_SQL = f"""
+WITH p AS ({_CLIPPED_PRODUCTS_SQL}),
+t AS (SELECT DISTINCT transaction_id, customer_id, product_id, transaction_date, quantity, payment_method, status,
+             total_amount, anomaly_injected FROM payment_txns)
+SELECT t.transaction_id, t.customer_id, t.product_id, t.transaction_date, t.quantity, t.payment_method,
+       {canonical_status_sql("t.status")} AS status, p.unit_price, p.category, p.merchant, t.total_amount,
+       t.anomaly_injected, year(t.transaction_date)::INTEGER AS year, month(t.transaction_date)::INTEGER AS month,
+       dayname(t.transaction_date) AS day_of_week
+FROM t LEFT JOIN p ON t.product_id = p.product_id
+"""
+
+FORMAT_IDS_SQL = """
+SELECT customer_id, 'C' || lpad(n::VARCHAR, greatest(5, length(n::VARCHAR))::INTEGER, '0') AS formatted_id
+FROM (SELECT customer_id, TRY_CAST(substr(customer_id, 2) AS BIGINT) AS n FROM customers)
+"""
+
+_PICK_SQL = f"""t AS (SELECT DISTINCT transaction_id, customer_id, transaction_date, quantity, total_amount FROM payment_txns),
+r AS (SELECT *, row_number() OVER (ORDER BY {seeded_bits_sql(42, "pick", "transaction_id")}, transaction_id) AS rk,
+             count(*) OVER () AS n FROM t),
+k AS (SELECT *, floor(n * 0.03)::BIGINT AS m, (floor(n * 0.03)::BIGINT // 2) AS half FROM r)"""
+
+INJECT_VALUE_SPIKES_SQL = f"""
+WITH {_PICK_SQL}
+SELECT transaction_id,
+       CASE WHEN rk <= half THEN quantity * (5 + {seeded_bits_sql(42, "quantity", "transaction_id")} % 10)
+            ELSE quantity END AS quantity,
+       CASE WHEN rk <= half THEN total_amount * (8.0 + 12.0 * ({seeded_bits_sql(42, "amount", "transaction_id")}::DOUBLE
+                                                               / 4503599627370496.0))
+            ELSE total_amount END AS total_amount,
+       CASE WHEN rk <= half THEN 1 ELSE 0 END::INTEGER AS anomaly_injected,
+       rk <= m AS picked
+FROM k
+"""
+
+INJECT_RAPID_REPEATS_SQL = f"""
+WITH {_PICK_SQL},
+taken AS (SELECT DISTINCT customer_id FROM k WHERE rk > half AND rk <= least(half + 20, m) AND customer_id IS NOT NULL),
+first_date AS (SELECT arg_min(transaction_date, transaction_id) AS d FROM t)
+SELECT k.transaction_id, k.customer_id,
+       CASE WHEN taken.customer_id IS NOT NULL THEN first_date.d ELSE k.transaction_date END AS transaction_date,
+       taken.customer_id IS NOT NULL AS moved
+FROM k CROSS JOIN first_date LEFT JOIN taken ON k.customer_id = taken.customer_id
+"""
+
+QUARANTINE_INVALID_TRANSACTIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT transaction_id, customer_id, product_id, status, payment_method, quantity, total_amount
+           FROM payment_txns),
+r AS (
+  SELECT t.transaction_id,
+         CASE WHEN t.customer_id IS NULL THEN 'missing_customer'
+              WHEN c.customer_id IS NULL THEN 'unknown_customer'
+              WHEN t.product_id IS NULL THEN 'missing_product'
+              WHEN p.product_id IS NULL THEN 'unknown_product'
+              WHEN coalesce({status_key_sql("t.status")} NOT IN ('completed', 'refunded', 'failed', 'pending'), TRUE)
+                THEN 'bad_status'
+              WHEN t.payment_method IS NULL THEN 'missing_method'
+              WHEN t.quantity IS NULL OR t.quantity < 1 THEN 'bad_quantity'
+              WHEN t.total_amount IS NULL OR t.total_amount < 0 THEN 'bad_amount' END AS reason
+  FROM t LEFT JOIN customers c ON t.customer_id = c.customer_id LEFT JOIN products p ON t.product_id = p.product_id)
+SELECT transaction_id, reason FROM r WHERE reason IS NOT NULL
+"""
+
+DATASET_SUMMARY_SQL = f"""
+WITH t AS (SELECT DISTINCT transaction_id, status, anomaly_injected FROM payment_txns)
+SELECT (SELECT count(*) FROM t)::BIGINT AS transactions,
+       (SELECT count(*) FROM t WHERE {completed_sql()})::BIGINT AS completed,
+       (SELECT count(*) FROM customers)::BIGINT AS customers,
+       (SELECT count(*) FROM products)::BIGINT AS products,
+       (SELECT count(*) FROM t WHERE anomaly_injected = 1)::BIGINT AS injected,
+       ((SELECT count(*) FROM payment_txns) - (SELECT count(*) FROM t))::BIGINT AS repeated_rows
+"""
+
+READ_TABLE_SQL = """
+SELECT transaction_id, customer_id, product_id, transaction_date, quantity, payment_method, status, total_amount,
+       ingested_at, anomaly_injected FROM payment_txns
+"""

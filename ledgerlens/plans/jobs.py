@@ -11,9 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators import features
 from ledgerlens.operators import prepare as prep
-from ledgerlens.plans import reports
-from ledgerlens.sources.tables import load_tables, read_table
+from ledgerlens.plans import anomalies, dashboard, reports, segments
+from ledgerlens.session import fresh_folder
+from ledgerlens.sources import sinks
+from ledgerlens.sources.schemas import TRANSACTIONS
+from ledgerlens.sources.sinks import write_parquet
+from ledgerlens.sources.tables import conform, load_tables, read_csv, read_table
 
 
 def _txns(spark: SparkSession, source: str) -> DataFrame:
@@ -112,3 +117,165 @@ def quarantine_invalid_transactions_view(spark: SparkSession, source: str) -> Da
 def dataset_summary(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     return prep.dataset_summary(t.txns, t.customers, t.products)
+
+
+def quarantine_invalid_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """Write the quarantined transactions to their own table and return that table."""
+    target = fresh_folder(spark, "quarantine")
+    write_parquet(quarantine_invalid_transactions_view(spark, source), target)
+    return spark.read.parquet(target)
+
+
+def prepare_transactions(spark: SparkSession, source: str) -> DataFrame:
+    """Write the prepared analysis table and return it as read back."""
+    t = load_tables(spark, source)
+    target = fresh_folder(spark, "transactions")
+    write_parquet(prep.prepare_transactions(t.txns, t.products), target)
+    return conform(spark.read.parquet(target), TRANSACTIONS)
+
+
+def register_views(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return sinks.register_views(spark, {"transactions": t.txns, "customers": t.customers, "products": t.products})
+
+
+def csv_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Write products as headed CSV into a fresh folder and read it back with the declared schema."""
+    target = fresh_folder(spark, "products-csv")
+    sinks.write_csv(read_table(spark, source, "products"), target)
+    return read_csv(spark, target, "products")
+
+
+def write_base_tables(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return sinks.write_base_tables(spark, {
+        "products": prep.clip_prices(t.products),
+        "customers": t.customers,
+        "transactions": prep.prepare_transactions(t.txns, t.products),
+    }, fresh_folder(spark, "base-tables"))
+
+
+# ------------------------------------------------------------ features and stand-in models
+
+def customer_baselines(spark: SparkSession, source: str) -> DataFrame:
+    return features.customer_baselines(_txns(spark, source))
+
+
+def anomaly_features(spark: SparkSession, source: str) -> DataFrame:
+    return features.anomaly_features(_txns(spark, source))
+
+
+def standardize_features(spark: SparkSession, source: str) -> DataFrame:
+    feats = features.anomaly_features(_txns(spark, source)).persist()
+    cols = features.DETECTOR_FEATURES
+    return features.standardize(feats, cols).select("transaction_id", *[f"{c}_z" for c in cols])
+
+
+def flag_anomalies(spark: SparkSession, source: str) -> DataFrame:
+    return anomalies.stand_in_flags(_txns(spark, source)).select(
+        "transaction_id", "anomaly_raw_score", "anomaly_score", "is_anomaly")
+
+
+def detection_metrics(spark: SparkSession, source: str) -> DataFrame:
+    return anomalies.detection_metrics(anomalies.stand_in_flags(_txns(spark, source)))
+
+
+def anomaly_results(spark: SparkSession, source: str) -> DataFrame:
+    """The anomaly export on the stand-in score, written as headed CSV and read back."""
+    t = load_tables(spark, source)
+    results = anomalies.describe(anomalies.stand_in_flags(t.txns), t.products)
+    target = fresh_folder(spark, "anomaly-results")
+    sinks.write_csv(results, target)
+    return results
+
+
+def score_histogram(spark: SparkSession, source: str) -> DataFrame:
+    return anomalies.score_histogram(anomalies.stand_in_flags(_txns(spark, source)))
+
+
+def anomaly_map(spark: SparkSession, source: str) -> DataFrame:
+    return anomalies.anomaly_map(anomalies.stand_in_flags(_txns(spark, source)))
+
+
+def amount_quantile(spark: SparkSession, source: str) -> DataFrame:
+    return anomalies.amount_quantile(spark, _txns(spark, source), q=0.99)
+
+
+def anomaly_heatmap(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return dashboard.anomaly_heatmap(anomalies.describe(anomalies.stand_in_flags(t.txns), t.products))
+
+
+def rfm_features(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return features.rfm_features(t.txns, t.customers, t.products)
+
+
+def _stand_in_segments(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    rfm = features.rfm_features(t.txns, t.customers, t.products)
+    return segments.customer_segments(segments.stand_in_clusters(rfm).persist())
+
+
+def rank_clusters(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    rfm = segments.stand_in_clusters(features.rfm_features(t.txns, t.customers, t.products))
+    return segments.rank_clusters(rfm).select("customer_id", "raw_cluster", "cluster")
+
+
+def label_segments(spark: SparkSession, source: str) -> DataFrame:
+    return _stand_in_segments(spark, source).select("customer_id", "cluster", "segment")
+
+
+def customer_segments(spark: SparkSession, source: str) -> DataFrame:
+    """The segment export on the stand-in clustering, written as headed CSV."""
+    out = _stand_in_segments(spark, source)
+    sinks.write_csv(out, fresh_folder(spark, "customer-segments"))
+    return out
+
+
+def segment_summary(spark: SparkSession, source: str) -> DataFrame:
+    return segments.segment_summary(_stand_in_segments(spark, source))
+
+
+def segment_sizes(spark: SparkSession, source: str) -> DataFrame:
+    return segments.segment_sizes(_stand_in_segments(spark, source))
+
+
+def segment_scatter(spark: SparkSession, source: str) -> DataFrame:
+    return segments.segment_scatter(_stand_in_segments(spark, source))
+
+
+def segment_avg_order(spark: SparkSession, source: str) -> DataFrame:
+    return segments.segment_avg_order(_stand_in_segments(spark, source))
+
+
+def segment_bubbles(spark: SparkSession, source: str) -> DataFrame:
+    return segments.segment_bubbles(_stand_in_segments(spark, source))
+
+
+def segment_revenue_share(spark: SparkSession, source: str) -> DataFrame:
+    return segments.segment_revenue_share(_stand_in_segments(spark, source))
+
+
+# ------------------------------------------------------------ dashboard and feed health
+
+def volume_over_time(spark: SparkSession, source: str) -> DataFrame:
+    return dashboard.volume_over_time(_txns(spark, source))
+
+
+def revenue_by_category_country(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return dashboard.revenue_by_category_country(t.txns, t.products, t.customers)
+
+
+def yoy_growth(spark: SparkSession, source: str) -> DataFrame:
+    return dashboard.yoy_growth(reports.monthly_revenue(_txns(spark, source)))
+
+
+def late_arrival_summary(spark: SparkSession, source: str) -> DataFrame:
+    return dashboard.late_arrival_summary(_txns(spark, source))
+
+
+def same_day_bursts(spark: SparkSession, source: str) -> DataFrame:
+    return dashboard.same_day_bursts(_txns(spark, source), min_count=5)
