@@ -73,7 +73,7 @@ def standardize(df: DataFrame, cols: list[str], suffix: str = "_z", keep: bool =
     centred = df.crossJoin(means)
     dev = {c: filled[c] - F.col(f"_mean_{c}") for c in cols}
     spread = F.broadcast(centred.agg(
-        *[F.coalesce(F.try_sum((dev[c] * dev[c]).cast("decimal(38,6)")).cast("double"),
+        *[F.coalesce(F.try_sum((dev[c] * dev[c]).cast("decimal(38,10)")).cast("double"),
                      F.sum(dev[c] * dev[c])).alias(f"_m2_{c}") for c in cols]))
     scaled = centred.crossJoin(spread)
     out = scaled

@@ -10,10 +10,14 @@ the session's shared work folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import features
 from ledgerlens.operators import prepare as prep
-from ledgerlens.plans import anomalies, dashboard, reports, segments
+from ledgerlens.operators.isolation_forest import score_isolation_forest
+from ledgerlens.operators.kmeans import best_of_restarts
+from ledgerlens.operators.silhouette import sampled_points, silhouette_scores
+from ledgerlens.plans import anomalies, dashboard, models, reports, segments
 from ledgerlens.session import fresh_folder
 from ledgerlens.sources import sinks
 from ledgerlens.sources.schemas import TRANSACTIONS
@@ -279,3 +283,110 @@ def late_arrival_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def same_day_bursts(spark: SparkSession, source: str) -> DataFrame:
     return dashboard.same_day_bursts(_txns(spark, source), min_count=5)
+
+
+# ------------------------------------------------------------ models
+
+def isolation_forest_fit(spark: SparkSession, source: str) -> DataFrame:
+    """The fitted 200-tree forest as a node table (tree, node, split or leaf path length)."""
+    scaled = models.scaled_detector_features(_txns(spark, source))
+    return models.fit_detector(scaled).nodes_frame(spark)
+
+
+def isolation_forest_score(spark: SparkSession, source: str) -> DataFrame:
+    scaled = models.scaled_detector_features(_txns(spark, source))
+    forest = models.fit_detector(scaled)
+    return score_isolation_forest(scaled, forest).select("transaction_id", "anomaly_raw_score")
+
+
+def detect_anomalies(spark: SparkSession, source: str) -> DataFrame:
+    """Score, flag and export every completed transaction; the metrics row is written beside it."""
+    t = load_tables(spark, source)
+    results, metrics = models.detect_anomalies(t.txns, t.products)
+    target = fresh_folder(spark, "anomaly-export")
+    sinks.write_csv(results, f"{target}/anomaly_results")
+    sinks.write_csv(metrics, f"{target}/detection_metrics", single_file=True)
+    return results
+
+
+def kmeans_cluster(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return models.kmeans_clusters(t.txns, t.customers, t.products, k=3, restarts=10, seed=42)
+
+
+def select_k(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    points = models.scaled_rfm_points(t.txns, t.customers, t.products)
+    ks = list(range(2, 8))
+    fitted = best_of_restarts(points, ks, restarts=10, seed=42)
+    return models.score_ks(models.label_with_models(points, fitted), ks)
+
+
+def _stand_in_points(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    rfm = features.rfm_features(t.txns, t.customers, t.products)
+    scaled = features.standardize(rfm, features.RFM_FEATURES)
+    return segments.stand_in_clusters(scaled).persist()
+
+
+def silhouette_score(spark: SparkSession, source: str) -> DataFrame:
+    """Exact mean silhouette of the stand-in clustering (frequency mod 7) over all customers."""
+    scores = silhouette_scores(_stand_in_points(spark, source), "customer_id",
+                               [f"{c}_z" for c in features.RFM_FEATURES], ["raw_cluster"])
+    return scores.select("n_points", "n_clusters", "silhouette")
+
+
+def sampled_silhouette(spark: SparkSession, source: str) -> DataFrame:
+    """Silhouette of the stand-in clustering estimated on a seeded 20% sample of customers."""
+    points = _stand_in_points(spark, source)
+    fraction = 0.2
+    scores = silhouette_scores(sampled_points(points, "customer_id", fraction, seed=42), "customer_id",
+                               [f"{c}_z" for c in features.RFM_FEATURES], ["raw_cluster"])
+    total = points.agg(F.count(F.lit(1)).cast("bigint").alias("n_customers"))
+    return scores.crossJoin(total).select("n_customers", F.col("n_points").alias("n_sampled"), "n_clusters",
+                                          F.lit(fraction).alias("sample_fraction"), "silhouette")
+
+
+def segment_customers(spark: SparkSession, source: str) -> DataFrame:
+    """Segment buying customers; writes the export, the per-k silhouettes and the summary."""
+    t = load_tables(spark, source)
+    seg = models.segment(t.txns, t.customers, t.products)
+    target = fresh_folder(spark, "segment-export")
+    sinks.write_csv(seg.segments, f"{target}/customer_segments")
+    sinks.write_csv(seg.k_scores, f"{target}/silhouette_by_k", single_file=True)
+    sinks.write_csv(segments.segment_summary(seg.segments), f"{target}/segment_summary", single_file=True)
+    return seg.segments
+
+
+def dashboard_extract(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    found = models.detect(t.txns)
+    seg = models.segment(t.txns, t.customers, t.products)
+    extract = models.dashboard_extract(found.flagged, seg.segments, t.products)
+    sinks.write_csv(extract, fresh_folder(spark, "dashboard-export"))
+    return extract
+
+
+def run_analytics_exports(spark: SparkSession, source: str) -> DataFrame:
+    """Load once, fit both models once, write the three exports to a fresh folder.
+
+    Returns one row per export: its name, folder and row count.
+    """
+    t = load_tables(spark, source)
+    found = models.detect(t.txns)
+    seg = models.segment(t.txns, t.customers, t.products)
+    target = fresh_folder(spark, "exports")
+    exports = {
+        "anomaly_results": anomalies.describe(found.flagged, t.products),
+        "customer_segments": seg.segments,
+        "dashboard_extract": models.dashboard_extract(found.flagged, seg.segments, t.products),
+    }
+    rows = []
+    for name, df in exports.items():
+        sinks.write_csv(df, f"{target}/{name}")
+        rows.append((name, f"{target}/{name}", read_csv_rows(spark, f"{target}/{name}")))
+    return spark.createDataFrame(rows, "export string, path string, row_count bigint")
+
+
+def read_csv_rows(spark: SparkSession, path: str) -> int:
+    return spark.read.options(**sinks.CSV_OPTIONS).csv(path).count()

@@ -65,3 +65,26 @@ def shared_work_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, empty, uniquely named folder path under the shared work folder."""
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Operators that run Python inside tasks (forest growth and scoring,
+    silhouette blocks) call this once per session; the archive is built on
+    the driver and distributed by Spark itself.
+    """
+    import os
+    import shutil
+
+    import ledgerlens
+
+    sc = spark.sparkContext
+    if getattr(sc, "_ledgerlens_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(ledgerlens.__file__))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="ledgerlens-lib-"), "ledgerlens"), "zip",
+        root_dir=os.path.dirname(package_dir), base_dir="ledgerlens")
+    sc.addPyFile(archive)
+    sc._ledgerlens_shipped = True
