@@ -29,15 +29,22 @@ from ledgerlens.operators.prepare import add_calendar, clip_prices
 from ledgerlens.operators.silhouette import sampled_points, silhouette_scores
 from ledgerlens.plans.anomalies import describe, detection_metrics, flag_anomalies
 from ledgerlens.plans.segments import customer_segments, segment_summary
-from ledgerlens.session import shared_work_dir
+from ledgerlens.session import fresh_folder
 from ledgerlens.sources.schemas import TRANSACTIONS
 
 Z = "_z"
 
 
-def _reliable(df: DataFrame) -> DataFrame:
-    shared_work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _reliable(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared work folder and read it back.
+
+    This cuts the lineage in one computation (an RDD checkpoint would
+    compute the input twice unless cached), and a lost executor's share is
+    re-read from the table instead of recomputed from the feed.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 # ------------------------------------------------------------ anomaly detection
@@ -51,8 +58,10 @@ class Detection:
 
 def scaled_detector_features(txns: DataFrame) -> DataFrame:
     """Completed rows with raw features, descriptive columns and ``<feature>_z`` columns (checkpointed)."""
-    feats = anomaly_features(txns, "product_id", "payment_method", "transaction_date")
-    return _reliable(standardize(feats, DETECTOR_FEATURES))
+    feats = anomaly_features(txns, "product_id", "payment_method", "transaction_date").persist()
+    scaled = _reliable(standardize(feats, DETECTOR_FEATURES), "detector-features")
+    feats.unpersist()
+    return scaled
 
 
 def fit_detector(scaled: DataFrame, n_estimators: int = 200, max_samples: int = 256,
@@ -65,7 +74,8 @@ def detect(txns: DataFrame, n_estimators: int = 200, max_samples: int = 256, see
            contamination: float = 0.03) -> Detection:
     scaled = scaled_detector_features(txns)
     model = fit_detector(scaled, n_estimators, max_samples, seed)
-    scored = _reliable(score_isolation_forest(scaled, model).drop(*[f"{c}{Z}" for c in DETECTOR_FEATURES]))
+    scored = _reliable(score_isolation_forest(scaled, model).drop(*[f"{c}{Z}" for c in DETECTOR_FEATURES]),
+                       "scored")
     return Detection(scaled, model, flag_anomalies(scored, contamination))
 
 
@@ -87,9 +97,10 @@ class Segmentation:
 
 def scaled_rfm_points(txns: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """RFM rows with scaled features assembled into a vector (checkpointed)."""
-    rfm = rfm_features(txns, customers, products)
-    scaled = standardize(rfm, RFM_FEATURES)
-    return _reliable(assemble(scaled, [f"{c}{Z}" for c in RFM_FEATURES]))
+    rfm = rfm_features(txns, customers, products).persist()
+    scaled = _reliable(standardize(rfm, RFM_FEATURES), "rfm-features")
+    rfm.unpersist()
+    return assemble(scaled, [f"{c}{Z}" for c in RFM_FEATURES]).persist()
 
 
 def label_with_models(points: DataFrame, models: dict) -> DataFrame:
@@ -115,7 +126,7 @@ def segment(txns: DataFrame, customers: DataFrame, products: DataFrame, ks=tuple
             restarts: int = 10, seed: int = 42, silhouette_sample: float | None = None) -> Segmentation:
     points = scaled_rfm_points(txns, customers, products)
     models = best_of_restarts(points, list(ks), restarts, seed)
-    labelled = _reliable(label_with_models(points, models))
+    labelled = _reliable(label_with_models(points, models).drop("_features"), "clustered")
     k_scores = score_ks(labelled, list(ks), silhouette_sample, seed)
     chosen = k_scores.where("chosen").first()["k"]
     clustered = labelled.withColumn("raw_cluster", F.col(f"_k{chosen}"))
