@@ -58,31 +58,44 @@ def anomaly_features(txns: DataFrame, *carry: str) -> DataFrame:
     return attach_baselines(comp).select(*ANOMALY_FEATURE_COLUMNS, *carry)
 
 
-def standardize(df: DataFrame, cols: list[str], suffix: str = "_z", keep: bool = True) -> DataFrame:
-    """Fill nulls with 0, then centre and scale each column to unit population variance.
+def scaling_stats(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row: ``_mean_<col>`` and ``_sd_<col>`` (population) of each null-filled column.
 
-    Adds ``<col><suffix>``; a constant column becomes 0.  Two passes, one for
-    the means and one for the squared deviations, both as exact decimal
-    sums (falling back to double sums if a decimal sum would overflow).
+    Two passes, one for the means and one for the squared deviations, both
+    as exact decimal sums (falling back to double sums if a decimal sum
+    would overflow), so the result does not depend on partitioning.
     """
     filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols}
     means = F.broadcast(df.agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.try_sum(exact(filled[c])).cast("double").alias(f"_mean_{c}") for c in cols])
         .select("_n", *[(F.col(f"_mean_{c}") / F.col("_n")).alias(f"_mean_{c}") for c in cols]))
-    centred = df.crossJoin(means)
     dev = {c: filled[c] - F.col(f"_mean_{c}") for c in cols}
-    spread = F.broadcast(centred.agg(
+    spread = df.crossJoin(means).groupBy("_n", *[f"_mean_{c}" for c in cols]).agg(
         *[F.coalesce(F.try_sum((dev[c] * dev[c]).cast("decimal(38,10)")).cast("double"),
-                     F.sum(dev[c] * dev[c])).alias(f"_m2_{c}") for c in cols]))
-    scaled = centred.crossJoin(spread)
-    out = scaled
+                     F.sum(dev[c] * dev[c])).alias(f"_m2_{c}") for c in cols])
+    return spread.select(*[F.col(f"_mean_{c}") for c in cols],
+                         *[F.sqrt(F.col(f"_m2_{c}") / F.col("_n")).alias(f"_sd_{c}") for c in cols])
+
+
+def apply_scaling(df: DataFrame, stats: DataFrame, cols: list[str], suffix: str = "_z") -> DataFrame:
+    """Add ``<col><suffix>`` = (filled value - mean) / sd, or 0 where sd is 0 (stats is one row)."""
+    out = df.crossJoin(F.broadcast(stats))
     for c in cols:
-        sd = F.sqrt(F.col(f"_m2_{c}") / F.col("_n"))
-        out = out.withColumn(f"{c}{suffix}", F.when(sd > 0, dev[c] / sd).otherwise(F.lit(0.0)))
-    drop = ["_n", *[f"_mean_{c}" for c in cols], *[f"_m2_{c}" for c in cols]]
-    out = out.drop(*drop)
-    return out if keep else out.drop(*cols)
+        filled = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        sd = F.col(f"_sd_{c}")
+        out = out.withColumn(f"{c}{suffix}", F.when(sd > 0, (filled - F.col(f"_mean_{c}")) / sd)
+                             .otherwise(F.lit(0.0)))
+    return out.drop(*[f"_mean_{c}" for c in cols], *[f"_sd_{c}" for c in cols])
+
+
+def standardize(df: DataFrame, cols: list[str], suffix: str = "_z") -> DataFrame:
+    """Fill nulls with 0, then centre and scale each column to unit population variance.
+
+    Adds ``<col><suffix>``; a constant column becomes 0.  ``df`` is scanned
+    three times, so persist it when it is expensive.
+    """
+    return apply_scaling(df, scaling_stats(df, cols), cols, suffix)
 
 
 def rfm_features(txns: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -17,7 +17,10 @@ from ledgerlens.operators import prepare as prep
 from ledgerlens.operators.isolation_forest import score_isolation_forest
 from ledgerlens.operators.kmeans import best_of_restarts
 from ledgerlens.operators.silhouette import sampled_points, silhouette_scores
-from ledgerlens.plans import anomalies, dashboard, models, reports, segments
+from ledgerlens.plans import anomalies, dashboard, models, reports, segments, sketches
+from ledgerlens.sources import incremental
+from ledgerlens.sources.landing import land_feed
+from ledgerlens.streaming import anomaly_scoring, daily_revenue, zscore_alerts
 from ledgerlens.session import fresh_folder
 from ledgerlens.sources import sinks
 from ledgerlens.sources.schemas import TRANSACTIONS
@@ -390,3 +393,54 @@ def run_analytics_exports(spark: SparkSession, source: str) -> DataFrame:
 
 def read_csv_rows(spark: SparkSession, path: str) -> int:
     return spark.read.options(**sinks.CSV_OPTIONS).csv(path).count()
+
+
+# ------------------------------------------------------------ sketches, loads and streams
+
+def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    return sketches.approx_amount_quantiles(_txns(spark, source))
+
+
+def approx_unique_customers_by_country(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return sketches.approx_unique_customers_by_country(t.txns, t.customers)
+
+
+def incremental_transaction_load(spark: SparkSession, source: str) -> DataFrame:
+    """Load the feed in 90-day arrival batches: stop after three, resume, replay one, read the target."""
+    feed = _txns(spark, source)
+    target = fresh_folder(spark, "keyed-transactions")
+    first = incremental.incremental_load(spark, feed, target, window_days=90, max_batches=3)
+    incremental.incremental_load(spark, feed, target, window_days=90)
+    if first:
+        incremental.load_batch(spark, feed, target, first[-1], 90 * incremental.DAY_SECONDS)
+    return incremental.read_loaded(spark, target)
+
+
+def _landed_feed(spark: SparkSession, feed: DataFrame, label: str) -> str:
+    landing = fresh_folder(spark, f"{label}-landing")
+    land_feed(feed, landing, window_days=180)
+    return landing
+
+
+def streaming_daily_revenue(spark: SparkSession, source: str) -> DataFrame:
+    landing = _landed_feed(spark, _txns(spark, source), "daily-revenue")
+    out = fresh_folder(spark, "daily-revenue")
+    return daily_revenue.run_daily_revenue(spark, landing, f"{out}/result", f"{out}/checkpoint")
+
+
+def streaming_zscore_alerts(spark: SparkSession, source: str) -> DataFrame:
+    landing = _landed_feed(spark, _txns(spark, source), "zscore")
+    out = fresh_folder(spark, "zscore-alerts")
+    return zscore_alerts.run_zscore_alerts(spark, landing, f"{out}/result", f"{out}/checkpoint")
+
+
+def streaming_anomaly_scoring(spark: SparkSession, source: str) -> DataFrame:
+    """Fit on the first half of arrivals (by median ingestion time), then stream and score the rest."""
+    feed = _txns(spark, source)
+    cutoff = feed.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.5, 10000)).first()[0]
+    arrived = F.unix_micros("ingested_at") < F.lit(cutoff)
+    detector = anomaly_scoring.fit_streaming_detector(feed.where(arrived))
+    landing = _landed_feed(spark, feed.where(~arrived), "scoring")
+    out = fresh_folder(spark, "anomaly-scoring")
+    return anomaly_scoring.run_anomaly_scoring(spark, detector, landing, f"{out}/result", f"{out}/checkpoint")
