@@ -47,15 +47,23 @@ def customer_totals(txns: DataFrame, *extra_aggs) -> DataFrame:
 # ---------------------------------------------------------------- 1
 
 def revenue_by_category(txns: DataFrame, products: DataFrame) -> DataFrame:
-    """Completed revenue per product category and its share of all completed revenue."""
+    """Completed revenue per product category and its share of all completed revenue.
+
+    Completed rows are aggregated once per product_id (null and unknown ids
+    included); the overall total and the per-category figures are both
+    derived from that small table, so the feed is deduplicated once and the
+    product join sees one row per product, not one per transaction.
+    """
     comp = completed_transactions(txns, "product_id", "total_amount")
+    per_product = comp.groupBy("product_id").agg(*_money_aggs())
     # A global aggregate: exactly one row, safe to broadcast.
-    overall = F.broadcast(comp.agg(exact_sum("total_amount").alias("_all")))
-    per_cat = (comp.join(bounded_broadcast(products.select("product_id", "category")), "product_id")
-               .groupBy("category").agg(*_money_aggs()))
+    overall = F.broadcast(per_product.agg(F.sum("_sum").alias("_all")))
+    per_cat = (per_product.join(bounded_broadcast(products.select("product_id", "category")), "product_id")
+               .groupBy("category").agg(F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum"),
+                                        F.sum("_n_amount").alias("_n_amount")))
     return (per_cat.crossJoin(overall).select(
         "category",
-        F.col("_rows").alias("total_transactions"),
+        F.col("_rows").cast("bigint").alias("total_transactions"),
         F.col("_sum").cast("double").alias("total_revenue"),
         rounded_quotient(F.col("_sum"), F.col("_n_amount")).alias("avg_transaction_value"),
         rounded_quotient(F.col("_sum"), F.col("_all"), times=100).alias("revenue_share_pct"))

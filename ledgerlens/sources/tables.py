@@ -1,10 +1,10 @@
 """Readers for the base tables.
 
 Tables are stored as Parquet, one ``<name>.parquet`` file or folder per table
-under a source folder.  Every read applies the declared schema, so dates and
-timestamps come back with their types whatever the writer used, and column
-order is fixed.  Casting a column to the type it already has is free, and
-the projection keeps column pruning and filter pushdown intact.
+under a source folder.  Parquet tables are read with their declared schema
+(no footer inference pass); catalog tables are cast to it.  Either way the
+columns, their order and their types (dates, timestamps) are fixed, and
+column pruning and filter pushdown stay intact.
 """
 
 from __future__ import annotations
@@ -41,8 +41,9 @@ def read_table(spark: SparkSession, source: str | None, name: str) -> DataFrame:
     deduplicated.
     """
     schema = TABLE_SCHEMAS[name]
-    df = spark.table(name) if source is None else spark.read.parquet(table_path(source, name))
-    return conform(df, schema)
+    if source is None:
+        return conform(spark.table(name), schema)
+    return spark.read.schema(schema).parquet(table_path(source, name))
 
 
 def load_tables(spark: SparkSession, source: str | None) -> Tables:
