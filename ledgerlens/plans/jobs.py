@@ -392,7 +392,7 @@ def run_analytics_exports(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_csv_rows(spark: SparkSession, path: str) -> int:
-    return spark.read.options(**sinks.CSV_OPTIONS).csv(path).count()
+    return spark.read.options(**sinks.CSV_READ_OPTIONS).csv(path).count()
 
 
 # ------------------------------------------------------------ sketches, loads and streams

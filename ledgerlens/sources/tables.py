@@ -55,7 +55,7 @@ def load_tables(spark: SparkSession, source: str | None) -> Tables:
 
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV folder written by ``sinks.write_csv`` with the declared schema."""
-    from ledgerlens.sources.sinks import CSV_OPTIONS
+    from ledgerlens.sources.sinks import CSV_READ_OPTIONS
 
-    return (spark.read.schema(TABLE_SCHEMAS[name]).options(**CSV_OPTIONS)
+    return (spark.read.schema(TABLE_SCHEMAS[name]).options(**CSV_READ_OPTIONS)
             .option("mode", "FAILFAST").csv(path))
