@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import exact, exact_sum
-from ledgerlens.operators.joins import bounded_broadcast, salted_join
+from ledgerlens.operators.joins import bounded_broadcast, hot_keys_from_counts, salted_join
 from ledgerlens.operators.prepare import completed_transactions
 
 DETECTOR_FEATURES = ["total_amount", "quantity", "customer_avg_amount", "customer_txn_count",
@@ -41,7 +41,9 @@ def customer_baselines(txns: DataFrame) -> DataFrame:
 
 def attach_baselines(completed: DataFrame) -> DataFrame:
     """Each completed row with its customer's baseline and ``amount_vs_customer_avg``."""
-    joined = salted_join(completed, baselines_of(completed), "customer_id", "left")
+    baselines = baselines_of(completed).persist()
+    keys = hot_keys_from_counts(baselines, "customer_id", "customer_txn_count")
+    joined = salted_join(completed, baselines, "customer_id", "left", keys=keys)
     avg = F.col("customer_avg_amount")
     ratio = F.when(avg.isNull() | (avg == 0), None).otherwise(F.col("total_amount") / avg)
     return joined.withColumn("amount_vs_customer_avg", ratio)

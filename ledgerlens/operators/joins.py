@@ -36,6 +36,17 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.05, sample_fraction: floa
     return sorted(v for v in (row[0] if row else []) if v is not None)
 
 
+def hot_keys_from_counts(counts: DataFrame, key: str, count_col: str, share: float = 0.05) -> list:
+    """Keys whose count is at least ``share`` of the total, from a per-key count table.
+
+    At most 1 / share keys can qualify, so the list is bounded.
+    """
+    total = F.broadcast(counts.agg(F.sum(count_col).alias("_total")))  # one row
+    rows = (counts.crossJoin(total).where(F.col(count_col) >= F.lit(share) * F.col("_total"))
+            .select(key).collect())
+    return sorted(r[0] for r in rows if r[0] is not None)
+
+
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
                 spread_col: str = "transaction_id", buckets: int = 32,
                 keys: list | None = None) -> DataFrame:

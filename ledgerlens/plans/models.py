@@ -23,7 +23,7 @@ from ledgerlens.operators.features import (DETECTOR_FEATURES, RFM_FEATURES, anom
                                            standardize)
 from ledgerlens.operators.isolation_forest import (IsolationForestModel, fit_isolation_forest,
                                                    score_isolation_forest)
-from ledgerlens.operators.joins import bounded_broadcast, salted_join
+from ledgerlens.operators.joins import bounded_broadcast, hot_keys_from_counts, salted_join
 from ledgerlens.operators.kmeans import assemble, best_of_restarts
 from ledgerlens.operators.prepare import add_calendar, clip_prices
 from ledgerlens.operators.silhouette import sampled_points, silhouette_scores
@@ -162,7 +162,8 @@ def dashboard_extract(flagged: DataFrame, segments: DataFrame, products: DataFra
             .join(lookup, "product_id", "left"))
     rows = add_calendar(rows)
     seg = segments.select("customer_id", "segment", "recency", "frequency", "monetary")
-    return salted_join(rows, seg, "customer_id", "left").select(*DASHBOARD_COLUMNS)
+    keys = hot_keys_from_counts(seg, "customer_id", "frequency")
+    return salted_join(rows, seg, "customer_id", "left", keys=keys).select(*DASHBOARD_COLUMNS)
 
 
 def segment_report(seg: Segmentation) -> DataFrame:

@@ -31,12 +31,13 @@ def _square(x):
 
 
 def running_alerts(candidates: DataFrame, start_n: int, start_s1, start_s2, threshold: float = 3.0,
-                   min_history: int = 1000, partitions: int = 8):
+                   min_history: int = 1000, partitions: int | None = None):
     """Alerts among ``candidates`` given the counts and exact sums of all earlier candidates.
 
     Returns (alerts, n, s1, s2) with the totals after these candidates.
     """
     spark = candidates.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["ingested_at", "transaction_id"]
     ranged = (candidates.repartitionByRange(partitions, *order)
               .withColumn("_part", F.spark_partition_id())
