@@ -1,7 +1,7 @@
-"""SQL text fragments for the reference queries kept beside each job.
+"""SQL text fragments for the SQL statements kept beside each job.
 
-Each job that can be stated in SQL carries a DuckDB query over the three
-tables (registered as views named ``payment_txns``, ``customers`` and
+Each job whose result can be stated in SQL carries a DuckDB query over the
+three tables (registered as views named ``payment_txns``, ``customers`` and
 ``products``).  The tests run both and compare.  These helpers spell the
 shared conventions once: status matching, exact money sums and the exact
 half-away-from-zero rounding of quotients used by the Spark side.
