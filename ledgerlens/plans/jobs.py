@@ -159,7 +159,7 @@ def write_base_tables(spark: SparkSession, source: str) -> DataFrame:
         "products": prep.clip_prices(t.products),
         "customers": t.customers,
         "transactions": prep.prepare_transactions(t.txns, t.products),
-    }, fresh_folder(spark, "base-tables"))
+    }, fresh_folder(spark, "base-tables"), partition_by={"transactions": ["year"]})
 
 
 # ------------------------------------------------------------ features and stand-in models

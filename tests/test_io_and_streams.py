@@ -82,3 +82,20 @@ def test_streaming_zscore_alerts_equal_batch(spark, tmp_path):
     batch = zscore_alerts_batch(txns, min_history=5)
     assert rows_of(batch)  # the spike alerts
     assert same_bag(rows_of(streamed), rows_of(batch))
+
+
+def test_base_tables_round_trip(spark, tmp_path):
+    from ledgerlens.operators.prepare import clip_prices, prepare_transactions
+    from tests.fixtures import golden_tables
+
+    t = golden_tables(spark)
+    prepared = prepare_transactions(t.txns, t.products)
+    counts = sinks.write_base_tables(spark, {"products": clip_prices(t.products), "customers": t.customers,
+                                             "transactions": prepared}, str(tmp_path),
+                                     partition_by={"transactions": ["year"]})
+    assert {r[0]: r[1] for r in counts.collect()} == {"products": 2, "customers": 3, "transactions": 7}
+    for name, df in (("transactions", prepared), ("customers", t.customers)):
+        back = read_csv(spark, str(tmp_path / "csv" / name), name)
+        assert same_bag(rows_of(back), rows_of(df))
+    table = spark.read.parquet(str(tmp_path / "tables" / "transactions")).select(*prepared.columns)
+    assert same_bag(rows_of(table), rows_of(prepared))
