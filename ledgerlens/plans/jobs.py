@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import features
 from ledgerlens.operators import prepare as prep
 from ledgerlens.operators.isolation_forest import score_isolation_forest
-from ledgerlens.operators.kmeans import best_of_restarts
 from ledgerlens.operators.silhouette import sampled_points, silhouette_scores
 from ledgerlens.plans import anomalies, dashboard, models, reports, segments, sketches
 from ledgerlens.sources import incremental
@@ -321,7 +320,7 @@ def select_k(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     points = models.scaled_rfm_points(t.txns, t.customers, t.products)
     ks = list(range(2, 8))
-    fitted = best_of_restarts(points, ks, restarts=10, seed=42)
+    fitted = models.fit_all_k(points, ks, restarts=10, seed=42)
     return models.score_ks(models.label_with_models(points, fitted), ks)
 
 

@@ -24,7 +24,7 @@ from ledgerlens.operators.features import (DETECTOR_FEATURES, RFM_FEATURES, anom
 from ledgerlens.operators.isolation_forest import (IsolationForestModel, fit_isolation_forest,
                                                    score_isolation_forest)
 from ledgerlens.operators.joins import bounded_broadcast, hot_keys_from_counts, salted_join
-from ledgerlens.operators.kmeans import assemble, best_of_restarts
+from ledgerlens.operators.kmeans import assign_clusters, kmeans_restarts
 from ledgerlens.operators.prepare import add_calendar, clip_prices
 from ledgerlens.operators.silhouette import sampled_points, silhouette_scores
 from ledgerlens.plans.anomalies import describe, detection_metrics, flag_anomalies
@@ -95,25 +95,30 @@ class Segmentation:
     segments: DataFrame
 
 
+RFM_Z = [f"{c}{Z}" for c in RFM_FEATURES]
+
+
 def scaled_rfm_points(txns: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """RFM rows with scaled features assembled into a vector (checkpointed)."""
+    """RFM rows with their scaled ``<feature>_z`` columns (materialised in the work folder)."""
     rfm = rfm_features(txns, customers, products).persist()
     scaled = _reliable(standardize(rfm, RFM_FEATURES), "rfm-features")
     rfm.unpersist()
-    return assemble(scaled, [f"{c}{Z}" for c in RFM_FEATURES]).persist()
+    return scaled
+
+
+def fit_all_k(points: DataFrame, ks, restarts: int = 10, seed: int = 42) -> dict:
+    return kmeans_restarts(points, RFM_Z, list(ks), restarts, seed, key="customer_id")
 
 
-def label_with_models(points: DataFrame, models: dict) -> DataFrame:
-    out = points
-    for k, model in sorted(models.items()):
-        out = model.transform(out).withColumn(f"_k{k}", F.col("_raw").cast("int")).drop("_raw")
-    return out
+def label_with_models(points: DataFrame, fitted: dict) -> DataFrame:
+    """Add ``_k<k>`` cluster columns, one per fitted k."""
+    return assign_clusters(points, RFM_Z, fitted)
 
 
 def score_ks(labelled: DataFrame, ks: list[int], sample_fraction: float | None = None, seed: int = 42) -> DataFrame:
     """Rows (k, silhouette, chosen): highest silhouette wins, ties to the smaller k."""
     pts = labelled if sample_fraction is None else sampled_points(labelled, "customer_id", sample_fraction, seed)
-    scores = silhouette_scores(pts, "customer_id", [f"{c}{Z}" for c in RFM_FEATURES], [f"_k{k}" for k in ks])
+    scores = silhouette_scores(pts, "customer_id", RFM_Z, [f"_k{k}" for k in ks])
     rows = {int(r["label"][2:]): r["silhouette"] for r in scores.collect()}  # one row per k
     ranked = sorted(ks, key=lambda k: (-(rows.get(k) if rows.get(k) is not None else float("-inf")), k))
     chosen = ranked[0]
@@ -125,8 +130,7 @@ def score_ks(labelled: DataFrame, ks: list[int], sample_fraction: float | None =
 def segment(txns: DataFrame, customers: DataFrame, products: DataFrame, ks=tuple(range(2, 8)),
             restarts: int = 10, seed: int = 42, silhouette_sample: float | None = None) -> Segmentation:
     points = scaled_rfm_points(txns, customers, products)
-    models = best_of_restarts(points, list(ks), restarts, seed)
-    labelled = _reliable(label_with_models(points, models).drop("_features"), "clustered")
+    labelled = _reliable(label_with_models(points, fit_all_k(points, ks, restarts, seed)), "clustered")
     k_scores = score_ks(labelled, list(ks), silhouette_sample, seed)
     chosen = k_scores.where("chosen").first()["k"]
     clustered = labelled.withColumn("raw_cluster", F.col(f"_k{chosen}"))
@@ -137,8 +141,8 @@ def kmeans_clusters(txns: DataFrame, customers: DataFrame, products: DataFrame,
                     restarts: int = 10, seed: int = 42) -> DataFrame:
     """(customer_id, cluster) of the best of ``restarts`` K-Means fits for one k."""
     points = scaled_rfm_points(txns, customers, products)
-    model = best_of_restarts(points, [k], restarts, seed)[k]
-    return model.transform(points).select("customer_id", F.col("_raw").cast("int").alias("cluster"))
+    labelled = label_with_models(points, fit_all_k(points, [k], restarts, seed))
+    return labelled.select("customer_id", F.col(f"_k{k}").alias("cluster"))
 
 
 # ------------------------------------------------------------ dashboard extract

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.isolation_forest import fit_isolation_forest, score_isolation_forest
 from ledgerlens.operators.joins import salted_join
-from ledgerlens.operators.kmeans import assemble, best_of_restarts
+from ledgerlens.operators.kmeans import assign_clusters, kmeans_restarts
 from ledgerlens.operators.prepare import inject_value_spikes
 from ledgerlens.operators.silhouette import silhouette_scores
 from ledgerlens.plans import anomalies, models
@@ -61,10 +61,10 @@ def test_kmeans_restarts_recover_separated_groups(spark):
     rng = np.random.default_rng(11)
     centres = np.array([[0, 0], [10, 0], [0, 10]])
     rows = [(f"C{i}", *map(float, centres[i % 3] + rng.normal(scale=0.5, size=2))) for i in range(300)]
-    df = assemble(spark.createDataFrame(rows, "customer_id string, x double, y double"), ["x", "y"])
-    fitted = best_of_restarts(df, [2, 3, 4], restarts=3, seed=42)
-    labelled = models.label_with_models(df.withColumnRenamed("x", "x_z"), fitted)
-    scores = silhouette_scores(labelled, "customer_id", ["x_z", "y"], ["_k2", "_k3", "_k4"])
+    df = spark.createDataFrame(rows, "customer_id string, x double, y double")
+    fitted = kmeans_restarts(df, ["x", "y"], [2, 3, 4], restarts=3, seed=42)
+    labelled = assign_clusters(df, ["x", "y"], fitted)
+    scores = silhouette_scores(labelled, "customer_id", ["x", "y"], ["_k2", "_k3", "_k4"])
     best = max(scores.collect(), key=lambda r: r["silhouette"])
     assert best["label"] == "_k3"
     truth = {f"C{i}": i % 3 for i in range(300)}
@@ -72,6 +72,26 @@ def test_kmeans_restarts_recover_separated_groups(spark):
     assert len(pairs) == 3  # each true group maps to exactly one cluster
 
 
+def test_kmeans_fixed_point_laws_and_partition_independence(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"C{i}", *map(float, rng.normal(size=3))) for i in range(400)]
+    rows += [("D1", 0.25, 0.25, 0.25), ("D2", 0.25, 0.25, 0.25)]  # tied points
+    df = spark.createDataFrame(rows, "customer_id string, a double, b double, c double")
+    cols = ["a", "b", "c"]
+    fitted = kmeans_restarts(df, cols, [4], restarts=4, seed=9)
+    again = kmeans_restarts(df.repartition(7), cols, [4], restarts=4, seed=9)
+    assert np.allclose(fitted[4].centers, again[4].centers)
+    labelled = assign_clusters(df, cols, fitted).toPandas()
+    x = labelled[cols].to_numpy()
+    centers = fitted[4].centers
+    assert sorted(labelled["_k4"].unique()) == [0, 1, 2, 3]
+    for j in range(4):
+        assert np.allclose(x[labelled["_k4"] == j].mean(0), centers[j])
+    d2 = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(-1)
+    assert (labelled["_k4"].to_numpy() == d2.argmin(1)).all()
+    assert fitted[4].cost == pytest.approx(d2.min(1).sum())
+
+
 def test_silhouette_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(300, 4))
