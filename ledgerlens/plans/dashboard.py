@@ -152,3 +152,17 @@ SELECT customer_id, transaction_date, count(*)::BIGINT AS transaction_count,
 FROM t GROUP BY customer_id, transaction_date HAVING count(*) >= 5
 ORDER BY transaction_count DESC, customer_id, transaction_date
 """
+
+
+def anomaly_rate_over_time(results: DataFrame) -> DataFrame:
+    """Per business day: completed transactions, flagged ones and the flagged share (unrounded).
+
+    A steady share is expected from a detector flagging a fixed fraction
+    overall; days or periods far above or below it show where the fitted
+    forest and the current feed have drifted apart.
+    """
+    return (results.groupBy("transaction_date").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.count(F.when(F.col("is_anomaly") == 1, 1)).alias("flagged_count"))
+        .withColumn("flag_rate", F.col("flagged_count").cast("double") / F.col("transaction_count"))
+        .orderBy("transaction_date"))

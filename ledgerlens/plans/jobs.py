@@ -311,6 +311,12 @@ def detect_anomalies(spark: SparkSession, source: str) -> DataFrame:
     return results
 
 
+def anomaly_rate_over_time(spark: SparkSession, source: str) -> DataFrame:
+    """Daily flagged share of completed transactions under the fitted Isolation Forest."""
+    found = models.detect(_txns(spark, source))
+    return dashboard.anomaly_rate_over_time(found.flagged)
+
+
 def kmeans_cluster(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     return models.kmeans_clusters(t.txns, t.customers, t.products, k=3, restarts=10, seed=42)

@@ -134,3 +134,20 @@ def test_silhouette_uses_plain_euclidean_distance(spark):
     got = silhouette_scores(pts, "id", ["x"], ["label"]).first()
     assert got["silhouette"] == pytest.approx(0.653734, abs=1e-6)
     assert (got["n_points"], got["n_clusters"]) == (4, 2)
+
+
+def test_rounded_quotient_matches_decimal_arithmetic(spark):
+    from decimal import ROUND_HALF_UP
+
+    rng = np.random.default_rng(8)
+    nums = [Decimal(int(v)) / Decimal(10 ** int(s)) for v, s in zip(rng.integers(-10**9, 10**9, 400),
+                                                                     rng.integers(0, 7, 400))]
+    dens = [int(d) for d in rng.integers(1, 5000, 400)]
+    nums += [Decimal("0.005"), Decimal("-0.005"), Decimal("2.675"), Decimal("1.125")]
+    dens += [1, 1, 1, 1]
+    df = spark.createDataFrame(list(zip(nums, dens)), "num decimal(38,10), den long")
+    got = [r[0] for r in df.select(rounded_quotient(F.col("num"), F.col("den"))).collect()]
+    got_pct = [r[0] for r in df.select(rounded_quotient(F.col("num"), F.col("den"), times=100)).collect()]
+    for n, d, g, p in zip(nums, dens, got, got_pct):
+        assert g == float((n / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        assert p == float((n * 100 / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))

@@ -132,3 +132,17 @@ def test_salted_join_equals_plain_join(spark):
     plain = fact.join(dim, "k", "left").select("transaction_id", "k", "v")
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
     assert salted.where(F.col("k") == "HOT").count() == 2000
+
+
+def test_anomaly_rate_over_time_matches_flags(spark, tiny):
+    from ledgerlens.plans import dashboard
+
+    t = load_tables(spark, tiny)
+    flagged = models.detect(t.txns, n_estimators=50).flagged.persist()
+    got = {r["transaction_date"]: (r["transaction_count"], r["flagged_count"], r["flag_rate"])
+           for r in dashboard.anomaly_rate_over_time(flagged).collect()}
+    rows = flagged.select("transaction_date", "is_anomaly").toPandas()
+    want = rows.groupby("transaction_date")["is_anomaly"].agg(["count", "sum"])
+    assert len(got) == len(want)
+    for day, r in want.iterrows():
+        assert got[day] == (r["count"], r["sum"], r["sum"] / r["count"])
