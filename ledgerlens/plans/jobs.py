@@ -412,13 +412,13 @@ def approx_unique_customers_by_country(spark: SparkSession, source: str) -> Data
 
 
 def incremental_transaction_load(spark: SparkSession, source: str) -> DataFrame:
-    """Load the feed in 90-day arrival batches: stop after three, resume, replay one, read the target."""
+    """Load the feed in 180-day arrival batches: stop after two, resume, replay one, read the target."""
     feed = _txns(spark, source)
     target = fresh_folder(spark, "keyed-transactions")
-    first = incremental.incremental_load(spark, feed, target, window_days=90, max_batches=3)
-    incremental.incremental_load(spark, feed, target, window_days=90)
+    first = incremental.incremental_load(spark, feed, target, window_days=180, max_batches=2)
+    incremental.incremental_load(spark, feed, target, window_days=180)
     if first:
-        incremental.load_batch(spark, feed, target, first[-1], 90 * incremental.DAY_SECONDS)
+        incremental.load_batch(spark, feed, target, first[-1], 180 * incremental.DAY_SECONDS)
     return incremental.read_loaded(spark, target)
 
 
