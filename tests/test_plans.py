@@ -41,3 +41,21 @@ def test_monthly_revenue_reads_four_columns(spark, tiny):
     plan = plan_of(jobs.monthly_revenue(spark, tiny))
     scan = feed_scans(plan)[0]
     assert scan.endswith("ReadSchema: struct<transaction_id:string,transaction_date:date,status:string,total_amount:double")
+
+
+def test_forest_scoring_is_vectorised(spark, tiny):
+    from ledgerlens.operators.isolation_forest import score_isolation_forest
+    from ledgerlens.plans import models
+    from ledgerlens.sources.tables import load_tables
+
+    scaled = models.scaled_detector_features(load_tables(spark, tiny).txns)
+    plan = plan_of(score_isolation_forest(scaled, models.fit_detector(scaled, n_estimators=10)))
+    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_baseline_join_salts_the_house_account(spark, tiny):
+    from ledgerlens.operators.features import anomaly_features
+    from ledgerlens.sources.tables import load_tables
+
+    plan = plan_of(anomaly_features(load_tables(spark, tiny).txns))
+    assert "_salt" in plan  # the dominant buyer is spread over several partitions
