@@ -99,3 +99,21 @@ def test_base_tables_round_trip(spark, tmp_path):
         assert same_bag(rows_of(back), rows_of(df))
     table = spark.read.parquet(str(tmp_path / "tables" / "transactions")).select(*prepared.columns)
     assert same_bag(rows_of(table), rows_of(prepared))
+
+
+def test_streaming_scoring_equals_batch_scoring(spark, tiny, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.sources.tables import load_tables
+    from ledgerlens.streaming import anomaly_scoring
+
+    txns = load_tables(spark, tiny).txns
+    cutoff = txns.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.5)).first()[0]
+    arrived = F.unix_micros("ingested_at") < F.lit(cutoff)
+    detector = anomaly_scoring.fit_streaming_detector(txns.where(arrived), n_estimators=50)
+    landing = str(tmp_path / "landing")
+    land_feed(txns.where(~arrived), landing, window_days=60)
+    streamed = anomaly_scoring.run_anomaly_scoring(spark, detector, landing, str(tmp_path / "out"),
+                                                   str(tmp_path / "ckpt"))
+    batch = anomaly_scoring.score_arrivals(txns.where(~arrived).distinct(), detector)
+    assert same_bag(rows_of(streamed), rows_of(batch))
