@@ -30,6 +30,7 @@ def main() -> None:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--replace", action="store_true", help="replace OUTPUT if it exists")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args()
     if args.list or not args.job:
@@ -38,9 +39,9 @@ def main() -> None:
     spark = build_session(f"ledgerlens-{args.job}", master=args.master)
     result = getattr(jobs, args.job)(spark, args.source)
     if args.format == "csv":
-        sinks.write_csv(result, args.output)
+        sinks.write_csv(result, args.output, replace=args.replace)
     else:
-        sinks.write_parquet(result, args.output)
+        sinks.write_parquet(result, args.output, replace=args.replace)
 
 
 if __name__ == "__main__":

@@ -43,7 +43,7 @@ def _reliable(df: DataFrame, label: str = "stage") -> DataFrame:
     re-read from the table instead of recomputed from the feed.
     """
     path = fresh_folder(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -7,8 +7,9 @@ the running sums are distributed prefix sums: rows are range-partitioned by
 arrival order, each partition's totals are summed (one row per partition),
 their exclusive prefix is broadcast back, and a window partitioned by that
 range partition finishes the running sums.  The running statistics after
-each batch are stored beside the alerts, keyed by batch id, so replaying a
-batch after a restart reproduces the same alerts.
+each batch are stored beside the alerts as committed attempts keyed by
+batch id, so replaying a batch after a restart reproduces the same alerts
+without overwriting anything.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numeric import exact
 from ledgerlens.functions.status import is_completed
 from ledgerlens.plans.reports import rounded_z
+from ledgerlens.sources import attempts
 from ledgerlens.streaming.feed import read_feed_stream, unique_arrivals
 
 ALERT_COLUMNS = ["transaction_id", "ingested_at", "customer_id", "total_amount", "z_score"]
+ALERT_SCHEMA = "transaction_id string, ingested_at timestamp, customer_id string, total_amount double, z_score double"
 _SQ = "decimal(37,12)"
 
 
@@ -91,35 +94,28 @@ def run_zscore_alerts(spark: SparkSession, landing: str, output: str, checkpoint
     """Stream the landing folder, appending alerts per batch; returns all alerts."""
     from decimal import Decimal
 
-    stats_path = f"{output}/_stats"
+    alerts_root, stats_root = f"{output}/alerts", f"{output}/stats"
 
     def previous_stats(batch_id: int):
-        try:
-            rows = spark.read.parquet(stats_path).where(F.col("batch_id") < batch_id) \
-                .orderBy(F.desc("batch_id")).limit(1).collect()
-        except Exception:  # no batch committed yet
-            rows = []
-        if not rows:
+        earlier = {b: p for b, p in attempts.committed(spark, stats_root).items() if b < batch_id}
+        if not earlier:
             return 0, Decimal(0), Decimal(0)
-        return rows[0]["n"], rows[0]["s1"], rows[0]["s2"]
+        row = spark.read.parquet(earlier[max(earlier)]).first()
+        return row["n"], row["s1"], row["s2"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         n0, s10, s20 = previous_stats(batch_id)
         alerts, n, s1, s2, ranged = running_alerts(candidates_of(batch), n0, s10, s20, threshold, min_history)
-        alerts.write.mode("overwrite").parquet(f"{output}/alerts/batch_id={batch_id}")
-        (spark.createDataFrame([(n, s1, s2)], "n long, s1 decimal(38,10), s2 decimal(38,12)")
-         .write.mode("overwrite").parquet(f"{stats_path}/batch_id={batch_id}"))
+        attempts.write_attempt(spark, alerts, alerts_root, batch_id)
+        attempts.write_attempt(spark, spark.createDataFrame(
+            [(n, s1, s2)], "n long, s1 decimal(38,10), s2 decimal(38,12)"), stats_root, batch_id)
         ranged.unpersist()
 
     query = (unique_arrivals(read_feed_stream(spark, landing, files_per_trigger))
              .writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
-        return spark.read.parquet(f"{output}/alerts").select(*ALERT_COLUMNS)
-    except Exception:  # no alert was ever written
-        return spark.createDataFrame([], "transaction_id string, ingested_at timestamp, customer_id string, "
-                                         "total_amount double, z_score double")
+    return attempts.read_committed(spark, alerts_root, ALERT_SCHEMA).select(*ALERT_COLUMNS)
 
 
 def _sq_sql(x: str) -> str:
