@@ -146,3 +146,25 @@ def test_anomaly_rate_over_time_matches_flags(spark, tiny):
     assert len(got) == len(want)
     for day, r in want.iterrows():
         assert got[day] == (r["count"], r["sum"], r["sum"] / r["count"])
+
+
+def test_hot_key_detection_finds_the_dominant_buyer(spark, sf001):
+    from ledgerlens.operators.joins import hot_keys, hot_keys_from_counts
+    from ledgerlens.operators.features import customer_baselines
+
+    txns = load_tables(spark, sf001).txns
+    sampled = hot_keys(txns, "customer_id")
+    counted = hot_keys_from_counts(customer_baselines(txns), "customer_id", "customer_txn_count")
+    top = txns.groupBy("customer_id").count().orderBy(F.desc("count")).first()["customer_id"]
+    assert top in sampled and top in counted
+    assert len(counted) <= 20  # at most 1 / share keys
+
+
+def test_bounded_broadcast_respects_its_limit(spark):
+    from ledgerlens.operators.joins import bounded_broadcast
+
+    small = spark.range(10)
+    big = bounded_broadcast(small, max_rows=5)
+    joined = spark.range(100).join(bounded_broadcast(small, max_rows=50), "id")
+    assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in joined._jdf.queryExecution().analyzed().toString().lower()
