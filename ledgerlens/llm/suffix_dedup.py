@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import prepare_session, raw_bytes
@@ -76,19 +76,19 @@ def _texts(table: pa.Table) -> list[bytes]:
 
 
 def _anchors(table: pa.Table, length: int) -> pa.Table:
-    """Distinct anchors of a shard, each with the smallest and largest document that has it."""
+    """Distinct anchors of a shard; ``place`` is twice the shard, plus one if several documents have the anchor."""
     found, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for doc, text in zip(_ids(table), _texts(table), strict=True):
         for *_, anchors in runs_of_windows(text, length):
-            found.append(np.unique(anchors))
-            owner.append(np.full(len(found[-1]), doc, np.int64))
+            found.append(anchors)
+            owner.append(np.full(len(anchors), doc, np.int64))
     found, owner = np.concatenate(found), np.concatenate(owner)
     order = np.argsort(found)
     found, owner = found[order], owner[order]
     first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
-    low, high = ((f.reduceat(owner, first) if len(first) else owner) for f in (np.minimum, np.maximum))
-    shard = np.full(len(first), table.column("shard")[0].as_py(), np.int32)
-    return pa.table({"anchor": found[first].view(np.int64), "shard": shard, "low": low, "high": high})
+    several = (np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)) if len(first) else first
+    shard = table.column("shard")[0].as_py()
+    return pa.table({"anchor": found[first].view(np.int64), "place": (2 * shard + several).astype(np.int32)})
 
 
 def _contexts(table: pa.Table, shared: pa.Table, length: int) -> pa.Table:
@@ -180,8 +180,15 @@ def deep_shallow_ranks(data: np.ndarray, starts: np.ndarray, length: int) -> np.
 
 
 def _owners(rows: pa.Table, length: int) -> pa.Table:
-    """For every context the smallest document of each of its windows, as runs of equal owners."""
-    contexts = rows.column("context").to_pylist()
+    """For every context the smallest document of each of its windows, as runs of equal owners.
+
+    Equal contexts of many shards are sorted once; each shard gets the runs
+    whose owner is smaller than its last document with that context.
+    """
+    packed = rows.column("context").combine_chunks().dictionary_encode()
+    contexts, which = packed.dictionary.to_pylist(), packed.indices.to_numpy()
+    low = np.full(len(contexts), LAST, np.int64)
+    np.minimum.at(low, which, rows.column("low").to_numpy())
     sizes = np.array([len(c) for c in contexts], np.int64)
     windows = sizes - length + 1
     of = np.repeat(np.arange(len(contexts)), windows)
@@ -191,16 +198,19 @@ def _owners(rows: pa.Table, length: int) -> pa.Table:
     order = np.argsort(ranks, kind="stable")
     first = np.flatnonzero(np.append(True, ranks[order][1:] != ranks[order][:-1]))
     owner = np.empty(len(of), np.int64)
-    owner[order] = np.repeat(np.minimum.reduceat(rows.column("low").to_numpy()[of[order]], first),
+    owner[order] = np.repeat(np.minimum.reduceat(low[of[order]], first),
                              np.diff(np.append(first, len(order))))
     begin = np.flatnonzero(np.append(True, (of[1:] != of[:-1]) | (owner[1:] != owner[:-1])))
     end = np.append(begin[1:], len(of))
-    begin_of = of[begin]
-    use = owner[begin] < rows.column("high").to_numpy()[begin_of]
-    begin, end, begin_of = begin[use], end[use], begin_of[use]
-    return pa.table({"name": rows.column("name").to_numpy()[begin_of], "split": rows.column("split").take(begin_of),
-                     "first": inside[begin].astype(np.int32), "until": (inside[end - 1] + 1).astype(np.int32),
-                     "owner": owner[begin]})
+    runs = np.searchsorted(of[begin], np.arange(len(contexts) + 1))
+    count = np.diff(runs)[which]
+    row = np.repeat(np.arange(len(which)), count)
+    run = runs[which[row]] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    use = owner[begin[run]] < rows.column("high").to_numpy()[row]
+    row, run = row[use], run[use]
+    return pa.table({"shard": rows.column("shard").take(row), "name": rows.column("name").take(row),
+                     "split": rows.column("split").take(row), "first": inside[begin[run]].astype(np.int32),
+                     "until": (inside[end[run] - 1] + 1).astype(np.int32), "owner": owner[begin[run]]})
 
 
 def _sorted_owners(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -258,7 +268,7 @@ def _cut(table: pa.Table, owners: pa.Table, length: int) -> pa.Table:
         spans = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if spans else text
         result.append((given, len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
-    return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*result), RESULT_SCHEMA)], schema=RESULT_SCHEMA)
+    return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*result) if result else [[]] * 6, RESULT_SCHEMA)], schema=RESULT_SCHEMA)
 
 
 RESULT_SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
@@ -286,20 +296,17 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, with_text: bool
     docs = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // SHARD_BYTES)).cast("int"))
     shards = docs.groupBy("shard")
 
-    anchors = shards.applyInArrow(lambda t: _anchors(t, length), "anchor long, shard int, low long, high long")
-    shared = (anchors.groupBy("anchor")
-              .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("n"))
-              .where("low < high").select("anchor", (F.col("n") > CROWDED).alias("crowded")))
-    wanted = anchors.select("anchor", "shard").join(shared, "anchor")
-    contexts = shards.cogroup(wanted.groupBy("shard")).applyInArrow(
+    every = Window.partitionBy("anchor")
+    shared = (shards.applyInArrow(lambda t: _anchors(t, length), "anchor long, place int")
+              .select("anchor", "place", F.count("*").over(every).alias("n"), F.max(F.col("place") % 2).over(every).alias("several"))
+              .where("n > 1 or several = 1")
+              .select("anchor", F.shiftright("place", 1).alias("shard"), (F.col("n") > CROWDED).alias("crowded")))
+    contexts = shards.cogroup(shared.groupBy("shard")).applyInArrow(
         lambda t, w: _contexts(t, w, length),
         "context binary, shard int, key long, name long, split boolean, low long, high long")
-    owners = (contexts.groupBy("key", "name", "split", "context").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-              .repartition("key").sortWithinPartitions("key")
-              .mapInArrow(lambda it: _sorted_owners(it, length),
-                          "name long, split boolean, first int, until int, owner long"))
-    answers = (contexts.select("name", "shard", F.col("high").alias("last")).join(owners, "name")
-               .where("owner < last").select("shard", "name", "split", "first", "until", "owner"))
+    answers = contexts.repartition("key").sortWithinPartitions("key").mapInArrow(
+        lambda it: _sorted_owners(it, length),
+        "shard int, name long, split boolean, first int, until int, owner long")
     result = shards.cogroup(answers.groupBy("shard")).applyInArrow(
         lambda t, a: _cut(t, a, length),
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
