@@ -3,9 +3,10 @@
 Every document becomes the set of its distinct word shingles and a MinHash
 signature.  Several independent trees branch the documents: a node picks a
 few signature positions, and documents that agree there continue together.
-Small nodes are compared exhaustively.  In a large node every document is
-compared with one hub, and the node branches further for as long as it holds
-documents that are not yet in one component.  Signatures only propose pairs;
+Small nodes are compared exhaustively.  In a crowded node every document is
+compared with a few random hubs, which joins a group of near copies without
+listing its pairs; the node branches further while it holds documents that
+are not yet in one component.  Signatures only propose pairs;
 each link is confirmed on the full shingle sets.
 """
 
@@ -19,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.storage import materialise, prepare_session, raw_bytes, small_side
+from ledgerlens.llm.storage import BROADCAST_IDS, materialise, prepare_session, raw_bytes
 from ledgerlens.llm.words import mix, shingle_set
 
 POSITIONS = 128
+HUBS = 4
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, POSITIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 SET_SCHEMA = "doc_id long, n_shingles long, key1 long, key2 long, signature binary, bits1 long, bits2 long"
 
@@ -97,40 +99,35 @@ def _likeness(a1: Column, a2: Column, b1: Column, b2: Column) -> Column:
 
 
 def _members(nodes: DataFrame, component: DataFrame | None) -> DataFrame:
-    """Members of the nodes that hold more than one component, with the node's size and hub."""
+    """Members of the nodes that hold more than one component, with the node's size and a few random hubs."""
     if component is None:
         nodes = nodes.withColumn("part", F.col("id"))
     else:
         nodes = (nodes.join(component.withColumnRenamed("component_id", "part"), "id", "left")
                  .withColumn("part", F.coalesce("part", "id")))
-    pick = F.struct(F.xxhash64("node", "id").alias("order"), "id", "bits1", "bits2", "part")
-    hubs = (nodes.groupBy("node").agg(F.count("*").alias("n"), F.min(pick).alias("hub"),
+    picks = [F.min(F.struct(F.xxhash64("node", "id", F.lit(k)).alias("order"), "id", "bits1", "bits2", "part"))
+             for k in range(HUBS)]
+    hubs = (nodes.groupBy("node").agg(F.count("*").alias("n"), F.array_distinct(F.array(*picks)).alias("hubs"),
                                       F.min("part").alias("low"), F.max("part").alias("high"))
             .where("low != high").drop("low", "high"))
     return nodes.join(hubs, "node")
 
 
-def _proposals(members: DataFrame, small: int, floor: float, every: bool = False) -> DataFrame:
-    """Pairs ``(a, b, likeness)`` of different components: all of small nodes, hub pairs of large ones."""
-    hub = F.col("hub")
-    like = _likeness(F.col("bits1"), F.col("bits2"), hub.bits1, hub.bits2)
-    stars = members.where(F.col("part") != hub.part).select(
-        F.greatest("id", hub.id).alias("a"), F.least("id", hub.id).alias("b"), like.alias("likeness"))
-    if every:  # nodes that no further branching separates: an equi-join that keeps likely pairs only
-        other = members.select("node", *(F.col(c).alias(f"o_{c}") for c in ("id", "part", "bits1", "bits2")))
-        pairs = (members.join(other, "node").where("id > o_id and part != o_part").select(
-            F.col("id").alias("a"), F.col("o_id").alias("b"),
-            _likeness(F.col("bits1"), F.col("bits2"), F.col("o_bits1"), F.col("o_bits2")).alias("likeness")))
-    else:
-        packed = (members.where((F.col("n") > 2) & (F.col("n") <= small)).groupBy("node")
-                  .agg(F.collect_list(F.struct("id", "part", "bits1", "bits2")).alias("all")))
-        one = packed.select("all", F.explode("all").alias("x"))
-        pairs = (one.select("x", F.explode(F.filter("all", lambda y: (y.id < F.col("x").id) & (
-            y.part != F.col("x").part) & (_likeness(y.bits1, y.bits2, F.col("x").bits1, F.col("x").bits2) >= floor)))
-            .alias("y")).select(F.col("x").id.alias("a"), F.col("y").id.alias("b"),
-                                _likeness(F.col("x").bits1, F.col("x").bits2, F.col("y").bits1, F.col("y").bits2)
-                                .alias("likeness")))
-    return stars.unionAll(pairs).where(F.col("likeness") >= floor)
+def _proposals(members: DataFrame, small: int, floor: float) -> DataFrame:
+    """Likely pairs ``(a, b, likeness)`` of different components: all of small nodes, hub pairs of every node."""
+    packed = (members.where((F.col("n") > 2) & (F.col("n") <= small)).groupBy("node")
+              .agg(F.collect_list(F.struct("id", "part", "bits1", "bits2")).alias("others"))
+              .select(F.explode("others").alias("x"), "others"))
+    stars = members.select(F.struct("id", "part", "bits1", "bits2").alias("x"), F.col("hubs").alias("others"))
+
+    def likely(rows: DataFrame) -> DataFrame:
+        x = F.col("x")
+        return (rows.select("x", F.explode(F.filter("others", lambda y: (y.part != x.part) & (
+            _likeness(x.bits1, x.bits2, y.bits1, y.bits2) >= floor))).alias("y"))
+            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"),
+                    _likeness(x.bits1, x.bits2, F.col("y.bits1"), F.col("y.bits2")).alias("likeness")))
+
+    return likely(stars).unionAll(likely(packed))
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -153,12 +150,13 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity, as a stored table."""
     pairs = materialise(pairs.select("a", "b").distinct(), "pairs")
-    partners = materialise(pairs.groupBy("a").agg(F.collect_list("b").alias("bs")), "partners")
-    hubs = materialise(pairs.select("b").distinct(), "hubs")
-    left = (docs.join(small_side(partners), docs.doc_id == partners.a).select("a", "bs", "text")
+    near = F.broadcast if pairs.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else (lambda side: side)
+    partners = near(pairs.groupBy("a").agg(F.collect_list("b").alias("bs")))
+    hubs = near(pairs.select("b").distinct())
+    left = (docs.join(partners, docs.doc_id == partners.a).select("a", "bs", "text")
             .mapInArrow(lambda it: _sets(it, size), "a long, bs array<long>, shingles binary")
             .select("a", F.explode("bs").alias("b"), "shingles"))
-    right = (docs.join(small_side(hubs), docs.doc_id == hubs.b).select("b", "text")
+    right = (docs.join(hubs, docs.doc_id == hubs.b).select("b", "text")
              .mapInArrow(lambda it: _sets(it, size), "b long, shingles binary")
              .withColumnRenamed("shingles", "o_shingles"))
     links = left.join(right, "b").select("a", "b", "shingles", "o_shingles").mapInArrow(
@@ -167,7 +165,7 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Da
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75, trees: int = 5, levels: int = 2,
-                    small_node: int = 24, deepest: int = 12) -> DataFrame:
+                    small_node: int = 24, deeper: int = 2) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``,
@@ -176,8 +174,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
     class first, so a group of copies of any size enters the join once.
 
     ``trees`` independent trees with two children a node make a pair at the
-    threshold meet with probability above 0.9999; ``deepest`` bounds how often
-    a crowded node branches again before its likely pairs are all compared.
+    threshold meet with probability above 0.9999; ``deeper`` is how often
+    crowded nodes branch again, by four levels each time: deeper nodes hold
+    ever more similar documents, so their hubs find the links that are left.
 
     Null and empty texts have no shingles and link with nothing.  Rows that
     repeat a doc_id count as one document.  A row without a doc_id is never
@@ -191,7 +190,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
         .agg(F.min(F.struct("doc_id", "signature", "bits1", "bits2")).alias("x"))
         .select("key1", "key2", F.col("x.doc_id").alias("id"), "x.signature", "x.bits1", "x.bits2"), "classes")
     node_schema = "node long, id long, bits1 long, bits2 long"
-    floor = percent / 100 - 0.235  # four standard deviations of the estimate below the threshold
+    floor = percent / 100 - 0.22  # nearly four standard deviations of the estimate below the threshold
 
     nodes = materialise(classes.select("id", "signature", "bits1", "bits2").mapInArrow(
         lambda it: _branch(it, trees, levels, 1.0), node_schema), "nodes")
@@ -200,18 +199,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
             .agg(F.max_by("b", F.struct("likeness", -F.col("b"))).alias("b")))
     links = _confirmed(docs, best, shingle_words, percent)
     component = connected_components(links)
-    for depth in range(deepest + 1):
+    for depth in range(deeper + 1):
         members = materialise(_members(nodes, component), "members")
-        more = _confirmed(docs, _proposals(members, small_node, floor, every=depth == deepest), shingle_words, percent)
+        more = _confirmed(docs, _proposals(members, small_node, floor), shingle_words, percent)
         if not more.isEmpty():
             links = links.unionAll(more)
             component = connected_components(links)
         crowded = members.where(F.col("n") > small_node).select("node", "id", "bits1", "bits2")
-        if depth == deepest or crowded.isEmpty():
+        if depth == deeper or crowded.isEmpty():
             break
         crowded = _members(crowded, component).select("node", "id")
         nodes = materialise(crowded.join(classes, "id").select("node", "id", "signature", "bits1", "bits2").mapInArrow(
-            lambda it: _branch(it, 0, 1, 1 / 3), node_schema), "nodes")
+            lambda it: _branch(it, 0, 4, 1 / 3), node_schema), "nodes")
 
     named = (classes.join(component, "id", "left")
              .select("key1", "key2", F.coalesce("component_id", "id").alias("class_id")))

@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Rows with a null end or with equal ends link nothing.  An empty table
     gives an empty result.
     """
-    links = materialise(links.select("a", "b").where("a != b").distinct(), "links")
+    links = links.select("a", "b").where("a != b")
     before = None
     while True:
         links = materialise(_small_star(_large_star(links)).distinct(), "links")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import chosen_path, suffix_dedup
+from ledgerlens.llm import chosen_path, cover_tree, packing, suffix_dedup
 
 
 def read(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -19,3 +20,15 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """What is left of each document without the passages that earlier documents hold."""
     return suffix_dedup.remove_repeated_passages(read(spark, source, "documents"), with_text=False)
+
+
+def duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of embeddings with one label and nearly the same direction."""
+    return cover_tree.near_duplicate_vectors(read(spark, source, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
+    """Training sequences of 2,048 tokens: where each piece of each document lies, with a checksum of its ids."""
+    pieces = packing.pack_sequences(read(spark, source, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")

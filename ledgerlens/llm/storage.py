@@ -31,11 +31,6 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(ids: DataFrame) -> DataFrame:
-    """Hint a broadcast of a materialised id list when it is provably small; else let Spark shuffle."""
-    return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
-
-
 def raw_bytes(column: pa.Array) -> list:
     """UTF-8 bytes of an Arrow string column, ``None`` for nulls."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
