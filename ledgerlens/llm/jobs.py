@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chosen_path, cover_tree, packing, suffix_dedup
+from ledgerlens.llm import chosen_path, cover_tree, language, packing, quality, suffix_dedup
+from ledgerlens.llm.storage import fold_of
 
 
 def read(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -32,3 +33,17 @@ def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     pieces = packing.pack_sequences(read(spark, source, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is held out of training."""
+    scored = quality.score_quality(read(spark, source, "documents"), read(spark, source, "labels"),
+                                   learn=fold_of("doc_id", 5) != 0)
+    return scored.select("doc_id", (fold_of("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is held out of training."""
+    found = language.identify_language(read(spark, source, "documents"), learn=fold_of("doc_id", 4) != 2)
+    return found.select("doc_id", (fold_of("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")

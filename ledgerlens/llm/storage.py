@@ -41,3 +41,16 @@ def fold_of(doc_id: str | Column, folds: int) -> Column:
     """Fold of a document: crc32 of its id written in decimal, modulo ``folds``."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     return F.pmod(F.crc32(column.cast("string")), F.lit(folds))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, learn: Column, rows: int) -> DataFrame:
+    """At most about ``rows`` documents with a known 0/1 ``target``, chosen by a hash of their id.
+
+    ``learn`` says which ids may be learnt from.  Returns ``doc_id``,
+    ``text`` and ``target``.
+    """
+    known = labels.where(F.col(target).isin(0, 1) & learn).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col(target).cast("int").alias("target"))
+    share = min(1.0, rows / max(known.count(), 1))
+    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # bounded by ``rows``
