@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import chosen_path, cover_tree, language, packing, quality, suffix_dedup
+from ledgerlens.llm import (
+    chosen_path, cover_tree, decontaminate, language, packing, quality, suffix_dedup, toxicity)
 from ledgerlens.llm.storage import fold_of
 
 
@@ -47,3 +48,16 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Language of every document; a quarter of the documents is held out of training."""
     found = language.identify_language(read(spark, source, "documents"), learn=fold_of("doc_id", 4) != 2)
     return found.select("doc_id", (fold_of("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the labels is held out of training."""
+    scored = toxicity.score_toxicity(read(spark, source, "documents"), read(spark, source, "labels"),
+                                     learn=fold_of("doc_id", 4) != 2)
+    return scored.select("doc_id", (fold_of("doc_id", 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the overlap of its question and answer."""
+    return decontaminate.find_leaks(read(spark, source, "documents"), read(spark, source, "benchmark"))
