@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    chosen_path, cover_tree, decontaminate, language, packing, quality, suffix_dedup, toxicity)
+    chosen_path, cover_tree, decontaminate, language, licenses, packing, pii, quality, suffix_dedup, toxicity)
 from ledgerlens.llm.storage import fold_of
 
 
@@ -61,3 +61,24 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """Documents that hold a benchmark item, with the overlap of its question and answer."""
     return decontaminate.find_leaks(read(spark, source, "documents"), read(spark, source, "benchmark"))
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of what the rules find, and all spans."""
+    spans = pii.find_personal_data(read(spark, source, "documents"))
+
+    def listed(column):
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(
+            ":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s.rule & (s.kind == kind))).cast("long").alias(f"n_{kind}")
+
+    by_rule = F.filter("spans", lambda s: s.rule)
+    return spans.select("doc_id", *map(count, pii.KINDS), F.sha2(listed(by_rule), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, source: str) -> DataFrame:
+    """License notices in every document."""
+    return licenses.find_licenses(read(spark, source, "documents"))

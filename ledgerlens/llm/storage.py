@@ -31,6 +31,18 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``gone``; rows without a doc_id stay.
+
+    The ids are stored first.  A short list is broadcast, so the texts are
+    not shuffled; a long one is joined by shuffling.
+    """
+    ids = materialise(gone.select("doc_id").where("doc_id is not null").distinct(), "ids")
+    if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+
+
 def raw_bytes(column: pa.Array) -> list:
     """UTF-8 bytes of an Arrow string column, ``None`` for nulls."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
