@@ -238,7 +238,7 @@ def find_personal_data(docs: DataFrame, sample_rows: int = 400, carry: str | Non
                         & (F.length("text") < 20_000))
     sample = hinted.orderBy(F.xxhash64("text"), "text").select("text").limit(sample_rows).toArrow()
     field = train(sample.column("text").to_pylist())
-    spans = ArrayType(StructType().add("start", "int").add("kind", "string").add("end", "int").add("rule", "boolean"))
+    spans = ArrayType(StructType.fromDDL("start int, kind string, end int, rule boolean"))
     return docs.mapInArrow(lambda it: _scan(it, field), StructType([*docs.schema.fields, StructField("spans", spans)]))
 
 
