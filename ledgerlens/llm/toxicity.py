@@ -133,7 +133,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: CompressionModel) -> Iterat
         yield batch.drop_columns(["text"]).append_column("score", pa.array(scores, pa.float64()))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, sample_rows: int = 12_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, sample_rows: int = 8_000) -> DataFrame:
     """Probability that each whole text is toxic (label 1).
 
     ``labels`` has ``doc_id`` and ``toxic``; ``learn`` is a condition on

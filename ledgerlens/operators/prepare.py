@@ -90,8 +90,8 @@ def prepare_transactions(txns: DataFrame, products: DataFrame) -> DataFrame:
 
 def format_ids(customers: DataFrame, prefix: str = "C", width: int = 5,
                id_col: str = "customer_id") -> DataFrame:
-    """Prefix plus the id's number zero-padded to ``width`` digits, never truncated."""
-    number = F.substring(F.col(id_col), 2, 1 << 20).cast("bigint")
+    """Prefix plus the id's number zero-padded to ``width`` digits, never truncated; null for an id without one."""
+    number = F.substring(F.col(id_col), 2, 1 << 20).try_cast("bigint")
     formatted = F.concat(F.lit(prefix), F.format_string(f"%0{width}d", number))
     return customers.select(id_col, F.when(number.isNull(), None).otherwise(formatted).alias("formatted_id"))
 

@@ -9,6 +9,9 @@ the session's shared work folder and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -412,32 +415,30 @@ def approx_unique_customers_by_country(spark: SparkSession, source: str) -> Data
 
 
 def incremental_transaction_load(spark: SparkSession, source: str) -> DataFrame:
-    """Load the feed in 180-day arrival batches: stop after two, resume, replay one, read the target."""
+    """Load the feed by 180-day arrival windows: stop after two, resume, replay one, read the target."""
     feed = _txns(spark, source)
     target = fresh_folder(spark, "keyed-transactions")
     first = incremental.incremental_load(spark, feed, target, window_days=180, max_batches=2)
     incremental.incremental_load(spark, feed, target, window_days=180)
     if first:
-        incremental.load_batch(spark, feed, target, first[-1], 180 * incremental.DAY_SECONDS)
+        incremental.load_window(spark, feed, target, first[-1], 180 * incremental.DAY_SECONDS)
     return incremental.read_loaded(spark, target)
 
 
-def _landed_feed(spark: SparkSession, feed: DataFrame, label: str) -> str:
-    landing = fresh_folder(spark, f"{label}-landing")
-    land_feed(feed, landing, window_days=180)
-    return landing
+def _streamed(spark: SparkSession, feed: DataFrame, label: str, run: Callable[[str, str, str], DataFrame]) -> DataFrame:
+    """Land the feed window by window, run the stream after each window, and return its last result."""
+    landing, out = fresh_folder(spark, f"{label}-landing"), fresh_folder(spark, label)
+    for _ in land_feed(feed, landing, window_days=180):
+        result = run(landing, f"{out}/result", f"{out}/checkpoint")
+    return result
 
 
 def streaming_daily_revenue(spark: SparkSession, source: str) -> DataFrame:
-    landing = _landed_feed(spark, _txns(spark, source), "daily-revenue")
-    out = fresh_folder(spark, "daily-revenue")
-    return daily_revenue.run_daily_revenue(spark, landing, f"{out}/result", f"{out}/checkpoint")
+    return _streamed(spark, _txns(spark, source), "daily-revenue", partial(daily_revenue.run_daily_revenue, spark))
 
 
 def streaming_zscore_alerts(spark: SparkSession, source: str) -> DataFrame:
-    landing = _landed_feed(spark, _txns(spark, source), "zscore")
-    out = fresh_folder(spark, "zscore-alerts")
-    return zscore_alerts.run_zscore_alerts(spark, landing, f"{out}/result", f"{out}/checkpoint")
+    return _streamed(spark, _txns(spark, source), "zscore-alerts", partial(zscore_alerts.run_zscore_alerts, spark))
 
 
 def streaming_anomaly_scoring(spark: SparkSession, source: str) -> DataFrame:
@@ -446,6 +447,5 @@ def streaming_anomaly_scoring(spark: SparkSession, source: str) -> DataFrame:
     cutoff = feed.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.5, 10000)).first()[0]
     arrived = F.unix_micros("ingested_at") < F.lit(cutoff)
     detector = anomaly_scoring.fit_streaming_detector(feed.where(arrived))
-    landing = _landed_feed(spark, feed.where(~arrived), "scoring")
-    out = fresh_folder(spark, "anomaly-scoring")
-    return anomaly_scoring.run_anomaly_scoring(spark, detector, landing, f"{out}/result", f"{out}/checkpoint")
+    return _streamed(spark, feed.where(~arrived), "anomaly-scoring",
+                     partial(anomaly_scoring.run_anomaly_scoring, spark, detector))

@@ -13,8 +13,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.operators.prepare import completed_transactions
-from ledgerlens.plans.reports import customer_totals
 
 QUANTILES = (0.01, 0.03, 0.25, 0.5, 0.75, 0.99)
 
@@ -33,9 +33,13 @@ def approx_amount_quantiles(txns: DataFrame, qs=QUANTILES, rank_error: float = 0
 
 
 def approx_unique_customers_by_country(txns: DataFrame, customers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact completed-row counts and a HyperLogLog estimate of distinct buyers per country."""
-    per_customer = customer_totals(txns)
-    joined = per_customer.join(customers.select("customer_id", "country"), "customer_id")
+    """Exact completed-row counts and a HyperLogLog estimate of distinct buyers per country.
+
+    The sketches are fed from the transactions themselves, so no table of
+    distinct customers is built.
+    """
+    joined = (completed_transactions(txns, "customer_id")
+              .join(bounded_broadcast(customers.select("customer_id", "country")), "customer_id"))
     return joined.groupBy("country").agg(
-        F.sum("_rows").cast("bigint").alias("total_transactions"),
+        F.count("*").cast("bigint").alias("total_transactions"),
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("unique_customers_estimate"))

@@ -33,13 +33,12 @@ def finish(df: DataFrame) -> DataFrame:
                      round_money(F.col("_sum")).alias("total_amount"))
 
 
-def run_daily_revenue(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                      files_per_trigger: int = 1) -> DataFrame:
+def run_daily_revenue(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
     """Process every file now in ``landing``, then return the per-day result table."""
     def write(batch: DataFrame, batch_id: int) -> None:
         attempts.write_attempt(spark, finish(batch), output, batch_id)
 
-    query = (daily_revenue_stream(read_feed_stream(spark, landing, files_per_trigger))
+    query = (daily_revenue_stream(read_feed_stream(spark, landing))
              .writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

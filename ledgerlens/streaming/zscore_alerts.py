@@ -14,6 +14,8 @@ without overwriting anything.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ from ledgerlens.streaming.feed import read_feed_stream, unique_arrivals
 
 ALERT_COLUMNS = ["transaction_id", "ingested_at", "customer_id", "total_amount", "z_score"]
 ALERT_SCHEMA = "transaction_id string, ingested_at timestamp, customer_id string, total_amount double, z_score double"
-_SQ = "decimal(37,12)"
+NOTHING = (0, Decimal(0), Decimal(0), None, None)
+TOTALS_SCHEMA = "n long, s1 decimal(38,10), s2 decimal(38,12), low double, high double"
 
 
 def _square(x):
@@ -33,12 +36,16 @@ def _square(x):
     return six * six
 
 
-def running_alerts(candidates: DataFrame, start_n: int, start_s1, start_s2, threshold: float = 3.0,
-                   min_history: int = 1000, partitions: int | None = None):
-    """Alerts among ``candidates`` given the counts and exact sums of all earlier candidates.
+def running_alerts(candidates: DataFrame, start: tuple, threshold: float = 3.0, min_history: int = 1000,
+                   partitions: int | None = None):
+    """Alerts among ``candidates``, given the totals of all earlier candidates.
 
-    Returns (alerts, n, s1, s2) with the totals after these candidates.
+    Totals are the count, the exact sums of amounts and squares, and the
+    smallest and largest amount; equal extremes mean zero deviation, which
+    rounding cannot blur.  Returns the alerts, the totals after these
+    candidates and the persisted candidates.
     """
+    start_n, start_s1, start_s2, start_low, start_high = start
     spark = candidates.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["ingested_at", "transaction_id"]
@@ -47,12 +54,13 @@ def running_alerts(candidates: DataFrame, start_n: int, start_s1, start_s2, thre
               .withColumn("_x2", _square(F.col("total_amount"))).persist())
     totals = ranged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_pn"), F.sum(exact("total_amount")).alias("_ps1"),
-        F.sum("_x2").alias("_ps2"))
+        F.sum("_x2").alias("_ps2"), F.min("total_amount").alias("_plow"), F.max("total_amount").alias("_phigh"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_part", F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_on"),
         F.coalesce(F.sum("_ps1").over(before), F.lit(0)).cast("decimal(38,10)").alias("_os1"),
-        F.coalesce(F.sum("_ps2").over(before), F.lit(0)).cast("decimal(38,12)").alias("_os2"))
+        F.coalesce(F.sum("_ps2").over(before), F.lit(0)).cast("decimal(38,12)").alias("_os2"),
+        F.min("_plow").over(before).alias("_olow"), F.max("_phigh").over(before).alias("_ohigh"))
     prior = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     n = (F.lit(start_n) + F.col("_on") + F.coalesce(F.count(F.lit(1)).over(prior), F.lit(0)))
     s1 = (F.lit(start_s1).cast("decimal(38,10)") + F.col("_os1")
@@ -63,18 +71,23 @@ def running_alerts(candidates: DataFrame, start_n: int, start_s1, start_s2, thre
     scored = (ranged.join(F.broadcast(offsets), "_part")
               .withColumn("_n", n).withColumn("_s1", s1.cast("decimal(38,10)"))
               .withColumn("_s2", s2.cast("decimal(38,12)")))
+    low = F.least(F.lit(start_low).cast("double"), F.col("_olow"), F.min("total_amount").over(prior))
+    high = F.greatest(F.lit(start_high).cast("double"), F.col("_ohigh"), F.max("total_amount").over(prior))
+    scored = scored.withColumn("_varied", low < high)
     mean = F.try_divide(F.col("_s1").cast("double"), F.col("_n").cast("double"))
     var = F.try_divide(F.col("_s2").cast("double"), F.col("_n").cast("double")) - mean * mean
-    sd = F.when(var > 0, F.sqrt(var))
+    sd = F.when(F.col("_varied") & (var > 0), F.sqrt(var))
     alerts = (scored.where(F.col("_n") >= F.lit(min_history))
               .withColumn("z_score", rounded_z(F.col("total_amount"), mean, sd))
               .where(F.abs(F.col("z_score")) > F.lit(threshold)).select(*ALERT_COLUMNS))
     end = ranged.agg(F.count(F.lit(1)).alias("n"), F.sum(exact("total_amount")).alias("s1"),
-                     F.sum("_x2").alias("s2")).first()
-    ranged_count = end["n"]
-    total_s1 = start_s1 + (end["s1"] if ranged_count else 0)
-    total_s2 = start_s2 + (end["s2"] if ranged_count else 0)
-    return alerts, start_n + ranged_count, total_s1, total_s2, ranged
+                     F.sum("_x2").alias("s2"), F.min("total_amount").alias("low"),
+                     F.max("total_amount").alias("high")).first()
+    if not end["n"]:
+        return alerts, start, ranged
+    low, high = ([v for v in pair if v is not None] for pair in ((start_low, end["low"]), (start_high, end["high"])))
+    totals_after = (start_n + end["n"], start_s1 + end["s1"], start_s2 + end["s2"], min(low), max(high))
+    return alerts, totals_after, ranged
 
 
 def candidates_of(rows: DataFrame) -> DataFrame:
@@ -85,33 +98,28 @@ def candidates_of(rows: DataFrame) -> DataFrame:
 def zscore_alerts_batch(txns: DataFrame, threshold: float = 3.0, min_history: int = 1000) -> DataFrame:
     """The same alerts computed over a whole stored feed at once."""
     cands = candidates_of(txns).distinct()
-    alerts, *_ = running_alerts(cands, 0, 0, 0, threshold, min_history)
+    alerts, *_ = running_alerts(cands, NOTHING, threshold, min_history)
     return alerts
 
 
 def run_zscore_alerts(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                      threshold: float = 3.0, min_history: int = 1000, files_per_trigger: int = 1) -> DataFrame:
+                      threshold: float = 3.0, min_history: int = 1000) -> DataFrame:
     """Stream the landing folder, appending alerts per batch; returns all alerts."""
-    from decimal import Decimal
-
     alerts_root, stats_root = f"{output}/alerts", f"{output}/stats"
 
     def previous_stats(batch_id: int):
         earlier = {b: p for b, p in attempts.committed(spark, stats_root).items() if b < batch_id}
         if not earlier:
-            return 0, Decimal(0), Decimal(0)
-        row = spark.read.parquet(earlier[max(earlier)]).first()
-        return row["n"], row["s1"], row["s2"]
+            return NOTHING
+        return tuple(spark.read.schema(TOTALS_SCHEMA).parquet(earlier[max(earlier)]).first())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        n0, s10, s20 = previous_stats(batch_id)
-        alerts, n, s1, s2, ranged = running_alerts(candidates_of(batch), n0, s10, s20, threshold, min_history)
+        alerts, totals, ranged = running_alerts(candidates_of(batch), previous_stats(batch_id), threshold, min_history)
         attempts.write_attempt(spark, alerts, alerts_root, batch_id)
-        attempts.write_attempt(spark, spark.createDataFrame(
-            [(n, s1, s2)], "n long, s1 decimal(38,10), s2 decimal(38,12)"), stats_root, batch_id)
+        attempts.write_attempt(spark, spark.createDataFrame([totals], TOTALS_SCHEMA), stats_root, batch_id)
         ranged.unpersist()
 
-    query = (unique_arrivals(read_feed_stream(spark, landing, files_per_trigger))
+    query = (unique_arrivals(read_feed_stream(spark, landing))
              .writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from ledgerlens.plans import dashboard
 from ledgerlens.sources import sinks
-from ledgerlens.sources.incremental import DAY_SECONDS, incremental_load, load_batch, read_loaded
+from ledgerlens.sources.incremental import DAY_SECONDS, incremental_load, load_window, read_loaded
 from ledgerlens.sources.landing import land_feed
 from ledgerlens.sources.schemas import PRODUCTS
 from ledgerlens.sources.tables import read_csv
@@ -21,7 +23,8 @@ def test_csv_round_trip_keeps_awkward_values(spark, tmp_path):
     rows = [("P1", " Home & Garden ", 12.5, "Ünal, \"the\" Merchant"),
             ("P2", "", None, "m" * 300),
             ("P3", "Toys", 1.2345678901234567e7, "  leading"),
-            ("P4", None, 0.1, "trailing  ")]
+            ("P4", None, 0.1, "trailing  "),
+            ("P5", "two\nlines", 1.0, "line break\r\n, and comma")]
     df = spark.createDataFrame(rows, PRODUCTS)
     sinks.write_csv(df, str(tmp_path / "products"))
     back = read_csv(spark, str(tmp_path / "products"), "products")
@@ -58,30 +61,65 @@ def test_incremental_load_resumes_and_replays(spark, tmp_path):
     first = incremental_load(spark, txns, target, window_days=7, max_batches=2)
     assert len(first) == 2
     incremental_load(spark, txns, target, window_days=7)
-    load_batch(spark, txns, target, first[0], 7 * DAY_SECONDS)  # replay a committed batch
+    load_window(spark, txns, target, first[0], 7 * DAY_SECONDS)  # replay a committed window
     incremental_load(spark, txns, target, window_days=7)  # nothing left: no change
     assert same_bag(rows_of(read_loaded(spark, target)), rows_of(txns.distinct()))
 
 
-def test_streaming_daily_revenue_equals_batch(spark, tmp_path):
+def test_incremental_load_finds_rows_that_join_a_loaded_window(spark, tmp_path):
     txns = feed(spark, _feed_rows())
-    landing = str(tmp_path / "landing")
-    assert land_feed(txns, landing, window_days=10) > 3
-    out = run_daily_revenue(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    assert same_bag(rows_of(out), rows_of(dashboard.volume_over_time(txns)))
-    again = run_daily_revenue(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    assert same_bag(rows_of(again), rows_of(out))  # restart: nothing lost or counted twice
+    target = str(tmp_path / "keyed")
+    incremental_load(spark, txns.where("right(transaction_id, 1) < '5'"), target, window_days=30)
+    incremental_load(spark, txns, target, window_days=30)
+    assert same_bag(rows_of(read_loaded(spark, target)), rows_of(txns.distinct()))
 
 
-def test_streaming_zscore_alerts_equal_batch(spark, tmp_path):
+def test_unreadable_markers_are_an_error_not_an_empty_table(spark, tmp_path):
+    (tmp_path / "data" / "_commits" / "x").mkdir(parents=True)
+    (tmp_path / "data" / "_commits" / "x" / "part-0.parquet").write_text("deliberately not a Parquet file, made up for this test")
+    with pytest.raises(Exception):
+        read_loaded(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("files", [1, 4, 8])
+def test_streams_equal_batch_results_for_any_number_of_files(spark, tmp_path, files):
     txns = feed(spark, _feed_rows())
-    landing = str(tmp_path / "landing")
-    land_feed(txns, landing, window_days=10)
-    streamed = run_zscore_alerts(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"),
-                                 min_history=5)
-    batch = zscore_alerts_batch(txns, min_history=5)
-    assert rows_of(batch)  # the spike alerts
-    assert same_bag(rows_of(streamed), rows_of(batch))
+    landing, late = str(tmp_path / "landing"), "transaction_id in ('T0003', 'T0007') or right(transaction_id, 1) = '9'"
+
+    def run():
+        return (run_daily_revenue(spark, landing, str(tmp_path / "days"), str(tmp_path / "days-state")),
+                run_zscore_alerts(spark, landing, str(tmp_path / "alerts"), str(tmp_path / "alerts-state"), min_history=5))
+
+    for _ in land_feed(txns, landing, window_days=30, files_per_window=files):
+        days, alerts = run()
+    assert same_bag(rows_of(days), rows_of(dashboard.volume_over_time(txns)))
+    expected = rows_of(zscore_alerts_batch(txns, min_history=5))
+    assert expected and same_bag(rows_of(alerts), expected)
+    again = run()  # a restart neither loses nor repeats anything
+    assert same_bag(rows_of(again[0]), rows_of(days)) and same_bag(rows_of(again[1]), expected)
+
+    # Rows that are missing at first and land long after newer ones still count on their own day.
+    landing = str(tmp_path / "gaps")
+    for _ in land_feed(txns.where(f"not ({late})"), landing, window_days=30, files_per_window=files):
+        pass
+    run_daily_revenue(spark, landing, str(tmp_path / "late"), str(tmp_path / "late-state"))
+    txns.where(late).write.parquet(f"{landing}/w999999")
+    days = run_daily_revenue(spark, landing, str(tmp_path / "late"), str(tmp_path / "late-state"))
+    assert same_bag(rows_of(days), rows_of(dashboard.volume_over_time(txns)))
+
+
+def test_equal_amounts_raise_no_alert(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [_row(f"E{i:03d}", dt.date(2024, 1, 1), start + dt.timedelta(hours=i), 0.1) for i in range(30)]
+    rows.append(_row("E999", dt.date(2024, 1, 2), start + dt.timedelta(days=9), 0.3))
+    assert rows_of(zscore_alerts_batch(feed(spark, rows), min_history=5)) == []
+
+
+def test_ids_without_a_number_format_as_null(spark):
+    from ledgerlens.operators.prepare import format_ids
+
+    ids = spark.createDataFrame([("C0000000012",), ("GUEST",)], "customer_id string")
+    assert [r["formatted_id"] for r in format_ids(ids).orderBy("customer_id").collect()] == ["C00012", None]
 
 
 def test_base_tables_round_trip(spark, tmp_path):
@@ -112,7 +150,7 @@ def test_streaming_scoring_equals_batch_scoring(spark, tiny, tmp_path):
     arrived = F.unix_micros("ingested_at") < F.lit(cutoff)
     detector = anomaly_scoring.fit_streaming_detector(txns.where(arrived), n_estimators=50)
     landing = str(tmp_path / "landing")
-    land_feed(txns.where(~arrived), landing, window_days=60)
+    list(land_feed(txns.where(~arrived), landing, window_days=60))
     streamed = anomaly_scoring.run_anomaly_scoring(spark, detector, landing, str(tmp_path / "out"),
                                                    str(tmp_path / "ckpt"))
     batch = anomaly_scoring.score_arrivals(txns.where(~arrived).distinct(), detector)
