@@ -168,8 +168,3 @@ def dashboard_extract(flagged: DataFrame, segments: DataFrame, products: DataFra
     seg = segments.select("customer_id", "segment", "recency", "frequency", "monetary")
     keys = hot_keys_from_counts(seg, "customer_id", "frequency")
     return salted_join(rows, seg, "customer_id", "left", keys=keys).select(*DASHBOARD_COLUMNS)
-
-
-def segment_report(seg: Segmentation) -> DataFrame:
-    return segment_summary(seg.segments)
-
