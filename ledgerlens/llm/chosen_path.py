@@ -113,21 +113,30 @@ def _members(nodes: DataFrame, component: DataFrame | None) -> DataFrame:
     return nodes.join(hubs, "node")
 
 
-def _proposals(members: DataFrame, small: int, floor: float) -> DataFrame:
-    """Likely pairs ``(a, b, likeness)`` of different components: all of small nodes, hub pairs of every node."""
-    packed = (members.where((F.col("n") > 2) & (F.col("n") <= small)).groupBy("node")
-              .agg(F.collect_list(F.struct("id", "part", "bits1", "bits2")).alias("others"))
-              .select(F.explode("others").alias("x"), "others"))
-    stars = members.select(F.struct("id", "part", "bits1", "bits2").alias("x"), F.col("hubs").alias("others"))
+def _proposals(members: DataFrame, small: int, floor: float, every_hub: bool) -> DataFrame:
+    """Likely pairs ``(a, b)`` of different components.
+
+    Small nodes give all their pairs.  In larger nodes a document is paired
+    with every hub, or only with the most similar hub of all its nodes.
+    """
+    x = F.col("x")
 
     def likely(rows: DataFrame) -> DataFrame:
-        x = F.col("x")
-        return (rows.select("x", F.explode(F.filter("others", lambda y: (y.part != x.part) & (
+        return rows.select("x", F.explode(F.filter("others", lambda y: (y.part != x.part) & (
             _likeness(x.bits1, x.bits2, y.bits1, y.bits2) >= floor))).alias("y"))
-            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"),
-                    _likeness(x.bits1, x.bits2, F.col("y.bits1"), F.col("y.bits2")).alias("likeness")))
 
-    return likely(stars).unionAll(likely(packed))
+    packed = (members.where((F.col("n") > 2) & (F.col("n") <= small)).groupBy("node")
+              .agg(F.collect_list(F.struct("id", "part", "bits1", "bits2")).alias("others"))
+              .select(F.explode("others").alias("x"), "others"))
+    stars = members.select("n", F.struct("id", "part", "bits1", "bits2").alias("x"), F.col("hubs").alias("others"))
+    likeness = _likeness(F.col("x.bits1"), F.col("x.bits2"), F.col("y.bits1"), F.col("y.bits2"))
+    crowded = likely(stars.where(F.col("n") > small)).select(
+        F.col("x.id").alias("x"), F.col("y.id").alias("y"), likeness.alias("likeness"))
+    if not every_hub:
+        crowded = crowded.groupBy("x").agg(F.max_by("y", F.struct("likeness", -F.col("y"))).alias("y"))
+    twos = likely(stars.where((F.col("n") == 2) & (F.col("n") <= small)))
+    pairs = crowded.select("x", "y").unionAll(twos.select("x.id", "y.id")).unionAll(likely(packed).select("x.id", "y.id"))
+    return pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -177,6 +186,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
     threshold meet with probability above 0.9999; ``deeper`` is how often
     crowded nodes branch again, by four levels each time: deeper nodes hold
     ever more similar documents, so their hubs find the links that are left.
+    A document is checked against its most similar hub on the way down and
+    against every hub of its deepest nodes.
 
     Null and empty texts have no shingles and link with nothing.  Rows that
     repeat a doc_id count as one document.  A row without a doc_id is never
@@ -195,13 +206,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
     nodes = materialise(classes.select("id", "signature", "bits1", "bits2").mapInArrow(
         lambda it: _branch(it, trees, levels, 1.0), node_schema), "nodes")
     # First each document's most similar hub: that joins nearly all of every group with one check a document.
-    best = (_proposals(_members(nodes, None), 0, floor).groupBy("a")
-            .agg(F.max_by("b", F.struct("likeness", -F.col("b"))).alias("b")))
-    links = _confirmed(docs, best, shingle_words, percent)
+    links = _confirmed(docs, _proposals(_members(nodes, None), 0, floor, False), shingle_words, percent)
     component = connected_components(links)
     for depth in range(deeper + 1):
         members = materialise(_members(nodes, component), "members")
-        more = _confirmed(docs, _proposals(members, small_node, floor), shingle_words, percent)
+        more = _confirmed(docs, _proposals(members, small_node, floor, depth == deeper), shingle_words, percent)
         if not more.isEmpty():
             links = links.unionAll(more)
             component = connected_components(links)
