@@ -135,7 +135,8 @@ def _proposals(members: DataFrame, small: int, floor: float, every_hub: bool) ->
     if not every_hub:
         crowded = crowded.groupBy("x").agg(F.max_by("y", F.struct("likeness", -F.col("y"))).alias("y"))
     twos = likely(stars.where((F.col("n") == 2) & (F.col("n") <= small)))
-    pairs = crowded.select("x", "y").unionAll(twos.select("x.id", "y.id")).unionAll(likely(packed).select("x.id", "y.id"))
+    pairs = (crowded.select("x", "y").unionAll(twos.select("x.id", "y.id"))
+             .unionAll(likely(packed).select("x.id", "y.id")))
     return pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
 
 
