@@ -195,6 +195,18 @@ def dataset_summary(txns: DataFrame, customers: DataFrame, products: DataFrame)
         F.col("injected").cast("bigint"), (F.col("_rows") - F.col("transactions")).cast("bigint").alias("repeated_rows"))
 
 
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: rows of the table, nulls and distinct values, counted exactly in one pass."""
+    counts = [F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
+                       F.col("rows").alias("row_count"), (F.col("rows") - F.col(f"c{i}_known")).alias("null_count"),
+                       F.col(f"c{i}_distinct").alias("distinct_count")) for i, c in enumerate(df.columns)]
+    totals = df.agg(F.count(F.lit(1)).alias("rows"), *[
+        f(c).alias(f"c{i}_{kind}") for i, c in enumerate(df.columns)
+        for kind, f in (("known", F.count), ("distinct", F.count_distinct))])
+    return totals.select(F.explode(F.array(*counts)).alias("p")).select("p.*")
+
+
+
 # ------------------------------------------------------------ reference SQL
 
 _CLIPPED_PRODUCTS_SQL = f"""SELECT product_id, category,

@@ -3,8 +3,8 @@
 ``source`` is a folder holding the tables ``payment_txns``, ``customers``
 and ``products`` as Parquet.  Each entry point reads what it needs with the
 declared schemas and returns the job's result lazily, except where the job
-itself writes output (exports, loads); those write under a fresh folder in
-the session's shared work folder and return what they wrote.
+itself writes output.  Tables and exports are published under stable names in
+the session's shared work folder; loads and streams write to a fresh folder.
 """
 
 from __future__ import annotations
@@ -19,21 +19,31 @@ from ledgerlens.operators import features
 from ledgerlens.operators import prepare as prep
 from ledgerlens.operators.isolation_forest import score_isolation_forest
 from ledgerlens.operators.silhouette import sampled_points, silhouette_scores
-from ledgerlens.plans import anomalies, dashboard, models, reports, segments, sketches
+from ledgerlens.plans import anomalies, dashboard, models, refunds, reports, retention, segments, sketches
 from ledgerlens.sources import incremental
 from ledgerlens.sources.landing import land_feed
 from ledgerlens.streaming import anomaly_scoring, daily_revenue, zscore_alerts
 from ledgerlens.session import fresh_folder
 from ledgerlens.sources import sinks
+from ledgerlens.sources.publish import current_version, publish, published_root
 from ledgerlens.sources.schemas import TRANSACTIONS
 from ledgerlens.sources.sinks import write_parquet
-from ledgerlens.sources.tables import conform, load_tables, read_csv, read_table
+from ledgerlens.sources.tables import conform, load_csv_tables, load_tables, read_csv, read_table
 
 
 def _txns(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "payment_txns")
 
 
+def _export(spark: SparkSession, name: str, exports: dict[str, DataFrame]) -> str:
+    """Publish headed CSV folders together as the new version of ``name``; returns the version's folder."""
+    def write(path: str) -> None:
+        for part, df in exports.items():
+            sinks.write_csv(df, f"{path}/{part}")
+
+    return publish(spark, published_root(spark, name), write)
+
+
 # ------------------------------------------------------------ reports
 
 def revenue_by_category(spark: SparkSession, source: str) -> DataFrame:
@@ -138,8 +148,8 @@ def quarantine_invalid_transactions(spark: SparkSession, source: str) -> DataFra
 def prepare_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Write the prepared analysis table and return it as read back."""
     t = load_tables(spark, source)
-    target = fresh_folder(spark, "transactions")
-    write_parquet(prep.prepare_transactions(t.txns, t.products), target)
+    prepared = prep.prepare_transactions(t.txns, t.products)
+    target = publish(spark, published_root(spark, "transactions"), lambda path: write_parquet(prepared, path))
     return conform(spark.read.parquet(target), TRANSACTIONS)
 
 
@@ -157,11 +167,33 @@ def csv_round_trip(spark: SparkSession, source: str) -> DataFrame:
 
 def write_base_tables(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
-    return sinks.write_base_tables(spark, {
+    tables = {
         "products": prep.clip_prices(t.products),
         "customers": t.customers,
         "transactions": prep.prepare_transactions(t.txns, t.products),
-    }, fresh_folder(spark, "base-tables"), partition_by={"transactions": ["year"]})
+    }
+    counts = []
+    publish(spark, published_root(spark, "base_tables"), lambda path: counts.append(
+        sinks.write_base_tables(spark, tables, path, partition_by={"transactions": ["year"]})))
+    return counts[0]
+
+
+def profile_csv_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Write the three tables as headed CSV, load them from there and profile every column."""
+    folder = fresh_folder(spark, "csv-tables")
+    for name in ("products", "customers", "payment_txns"):
+        sinks.write_csv(read_table(spark, source, name), f"{folder}/{name}")
+    loaded = load_csv_tables(spark, folder)
+    return (prep.column_profile(loaded.products, "products")
+            .unionAll(prep.column_profile(loaded.customers, "customers"))
+            .unionAll(prep.column_profile(loaded.txns, "payment_txns")))
+
+
+def clean_customers(spark: SparkSession, source: str) -> DataFrame:
+    """Customers with one spelling per country, published as a table."""
+    cleaned = retention.clean_customers(read_table(spark, source, "customers"))
+    path = publish(spark, published_root(spark, "clean_customers"), lambda path: write_parquet(cleaned, path))
+    return spark.read.schema(cleaned.schema).parquet(path)
 
 
 # ------------------------------------------------------------ features and stand-in models
@@ -190,11 +222,10 @@ def detection_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 
 def anomaly_results(spark: SparkSession, source: str) -> DataFrame:
-    """The anomaly export on the stand-in score, written as headed CSV and read back."""
+    """The anomaly export on the stand-in score, published as headed CSV."""
     t = load_tables(spark, source)
     results = anomalies.describe(anomalies.stand_in_flags(t.txns), t.products)
-    target = fresh_folder(spark, "anomaly-results")
-    sinks.write_csv(results, target)
+    _export(spark, "anomaly_results", {"anomaly_results": results})
     return results
 
 
@@ -239,7 +270,7 @@ def label_segments(spark: SparkSession, source: str) -> DataFrame:
 def customer_segments(spark: SparkSession, source: str) -> DataFrame:
     """The segment export on the stand-in clustering, written as headed CSV."""
     out = _stand_in_segments(spark, source)
-    sinks.write_csv(out, fresh_folder(spark, "customer-segments"))
+    _export(spark, "customer_segments", {"customer_segments": out})
     return out
 
 
@@ -308,9 +339,7 @@ def detect_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Score, flag and export every completed transaction; the metrics row is written beside it."""
     t = load_tables(spark, source)
     results, metrics = models.detect_anomalies(t.txns, t.products)
-    target = fresh_folder(spark, "anomaly-export")
-    sinks.write_csv(results, f"{target}/anomaly_results")
-    sinks.write_csv(metrics, f"{target}/detection_metrics", single_file=True)
+    _export(spark, "detected_anomalies", {"anomaly_results": results, "detection_metrics": metrics})
     return results
 
 
@@ -362,10 +391,8 @@ def segment_customers(spark: SparkSession, source: str) -> DataFrame:
     """Segment buying customers; writes the export, the per-k silhouettes and the summary."""
     t = load_tables(spark, source)
     seg = models.segment(t.txns, t.customers, t.products)
-    target = fresh_folder(spark, "segment-export")
-    sinks.write_csv(seg.segments, f"{target}/customer_segments")
-    sinks.write_csv(seg.k_scores, f"{target}/silhouette_by_k", single_file=True)
-    sinks.write_csv(segments.segment_summary(seg.segments), f"{target}/segment_summary", single_file=True)
+    _export(spark, "segmentation", {"customer_segments": seg.segments, "silhouette_by_k": seg.k_scores,
+                                    "segment_summary": segments.segment_summary(seg.segments)})
     return seg.segments
 
 
@@ -374,28 +401,25 @@ def dashboard_extract(spark: SparkSession, source: str) -> DataFrame:
     found = models.detect(t.txns)
     seg = models.segment(t.txns, t.customers, t.products)
     extract = models.dashboard_extract(found.flagged, seg.segments, t.products)
-    sinks.write_csv(extract, fresh_folder(spark, "dashboard-export"))
+    _export(spark, "dashboard_extract", {"dashboard_extract": extract})
     return extract
 
 
 def run_analytics_exports(spark: SparkSession, source: str) -> DataFrame:
-    """Load once, fit both models once, write the three exports to a fresh folder.
+    """Load once, fit both models once, publish the three exports together.
 
     Returns one row per export: its name, folder and row count.
     """
     t = load_tables(spark, source)
     found = models.detect(t.txns)
     seg = models.segment(t.txns, t.customers, t.products)
-    target = fresh_folder(spark, "exports")
     exports = {
         "anomaly_results": anomalies.describe(found.flagged, t.products),
         "customer_segments": seg.segments,
         "dashboard_extract": models.dashboard_extract(found.flagged, seg.segments, t.products),
     }
-    rows = []
-    for name, df in exports.items():
-        sinks.write_csv(df, f"{target}/{name}")
-        rows.append((name, f"{target}/{name}", read_csv_rows(spark, f"{target}/{name}")))
+    target = _export(spark, "analytics", exports)
+    rows = [(name, f"{target}/{name}", read_csv_rows(spark, f"{target}/{name}")) for name in exports]
     return spark.createDataFrame(rows, "export string, path string, row_count bigint")
 
 
@@ -403,6 +427,37 @@ def read_csv_rows(spark: SparkSession, path: str) -> int:
     return spark.read.options(**sinks.CSV_READ_OPTIONS).csv(path).count()
 
 
+REPORTS = (revenue_by_category, monthly_revenue, top_customers, payment_method_performance, zscore_outliers,
+           revenue_by_country, merchant_performance, tier_breakdown, weekday_patterns, unsuccessful_transactions)
+
+
+def publish_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Publish the ten business reports together as headed CSV; returns every number a reader then finds."""
+    made = {report.__name__: report(spark, source) for report in REPORTS}
+    root = published_root(spark, "reports")
+
+    def write(path: str) -> None:
+        for name, report in made.items():  # a report has at most some hundred rows: one file keeps their order
+            sinks.write_csv(report, f"{path}/{name}", single_file=True)
+
+    publish(spark, root, write)
+    return reports.published_measures(spark, current_version(spark, root), {n: r.schema for n, r in made.items()})
+
+
+def customer_retention(spark: SparkSession, source: str) -> DataFrame:
+    return retention.customer_retention(_txns(spark, source))
+
+
+def merchant_settlement(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return refunds.merchant_settlement(t.txns, read_table(spark, source, "refunds"), t.products)
+
+
+def refund_latency(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return refunds.refund_latency(read_table(spark, source, "refunds"), t.txns, t.products)
+
+
 # ------------------------------------------------------------ sketches, loads and streams
 
 def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:

@@ -15,8 +15,11 @@ the report returns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from ledgerlens.functions.numeric import exact, exact_sum, round_money, rounded_quotient
 from ledgerlens.functions.sqltext import (canonical_status_sql, completed_sql, money_sum_sql,
@@ -24,6 +27,7 @@ from ledgerlens.functions.sqltext import (canonical_status_sql, completed_sql, m
 from ledgerlens.functions.status import canonical_status, is_completed, is_status, status_key
 from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.operators.prepare import completed_transactions, unique_transactions, weekday_name
+from ledgerlens.sources.sinks import CSV_READ_OPTIONS
 
 _COMPLETED = f"SELECT DISTINCT {{cols}} FROM payment_txns WHERE {completed_sql()}"
 
@@ -363,3 +367,19 @@ SELECT status, payment_method, count(*)::BIGINT AS transaction_count,
 FROM t GROUP BY status, payment_method
 ORDER BY status, transaction_count DESC, payment_method NULLS LAST
 """
+
+
+def published_measures(spark: SparkSession, folder: str, schemas: dict[str, StructType]) -> DataFrame:
+    """Every number of the published reports: ``report``, ``position`` of the row, ``measure`` and ``value``.
+
+    Each report is one CSV file below ``folder``, so the reading order is the report's order.
+    """
+    parts = []
+    for name, schema in schemas.items():
+        numbers = [f.name for f in schema.fields if isinstance(f.dataType, NumericType)]
+        found = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(f"{folder}/{name}")
+        measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                             for c in numbers])
+        numbered = found.select((F.monotonically_increasing_id() + 1).alias("position"), measures.alias("measures"))
+        parts.append(numbered.select(F.lit(name).alias("report"), "position", F.inline("measures")))
+    return reduce(DataFrame.unionAll, parts)

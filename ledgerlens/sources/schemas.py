@@ -37,6 +37,14 @@ PRODUCTS = _schema(
     ("merchant", StringType()),
 )
 
+REFUNDS = _schema(
+    ("refund_id", StringType()),
+    ("original_transaction_id", StringType()),
+    ("refund_date", DateType()),
+    ("refund_amount", DoubleType()),
+    ("ingested_at", TimestampType()),
+)
+
 # The analysis table: one row per transaction, canonical status, product
 # columns attached and calendar columns derived.
 TRANSACTIONS = _schema(
@@ -61,5 +69,6 @@ TABLE_SCHEMAS = {
     "payment_txns": PAYMENT_TXNS,
     "customers": CUSTOMERS,
     "products": PRODUCTS,
+    "refunds": REFUNDS,
     "transactions": TRANSACTIONS,
 }

@@ -59,3 +59,9 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     return (spark.read.schema(TABLE_SCHEMAS[name]).options(**CSV_READ_OPTIONS)
             .option("mode", "FAILFAST").csv(path))
+
+
+def load_csv_tables(spark: SparkSession, folder: str) -> Tables:
+    """The feed and its dimensions from headed CSV folders (or files) named after the tables."""
+    return Tables(*(read_csv(spark, f"{folder.rstrip('/')}/{name}", name)
+                    for name in ("payment_txns", "customers", "products")))

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from ledgerlens.session import RECOMMENDED_CONF
 
-TABLES = ("payment_txns", "customers", "products")
+TABLES = ("payment_txns", "customers", "products", "refunds")
 
 
 def data_dir() -> str:
