@@ -23,6 +23,8 @@ from ledgerlens.llm.storage import prepare_session
 
 KINDS = ("email", "ip", "card", "phone")
 LONGEST = 6  # tokens of a span
+LONG_TEXT = 20_000  # characters from which a text is learnt from in parts
+AROUND = 500  # characters kept on each side of a find in a long text
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
@@ -159,8 +161,8 @@ def _rewritten(text: str, kind: int, turn: int) -> str:
     return text if kind == 1 else (text, "00" + text[1:])[turn % 2]
 
 
-def train(texts: list[str], rounds: int = 60) -> SpanField:
-    """Fit the field to runs labelled by the rules, with entities rewritten in turns."""
+def train(texts: list[str], rounds: int = 60) -> SpanField | None:
+    """Fit the field to runs labelled by the rules, with entities rewritten in turns; none if the rules find nothing."""
     examples = []
     for turn, text in enumerate(texts):
         spans, pieces, last, truth = rule_spans(text), [], 0, []
@@ -182,19 +184,44 @@ def train(texts: list[str], rounds: int = 60) -> SpanField:
                     covered |= set(inside)
             labels |= {(k, k + 1): len(KINDS) for k in range(len(run)) if k not in covered}
             examples.append((*SpanField().candidates(text, run), len(run), labels))
+    if all(kind == len(KINDS) for *_, labels in examples for kind in labels.values()):
+        return None
     field, size = SpanField(), np.full((N_FEATURES, len(KINDS) + 1), 1e-8)
-    for _ in range(rounds if examples else 0):
+    for _ in range(rounds):
         slope = sum(field.gradient(*e) for e in examples) / len(examples) - 0.001 * field.weights
         size += slope**2
         field.weights += 0.5 * slope / np.sqrt(size)
     return field
 
 
-def find_spans(text: str | None, field: SpanField) -> tuple[list[Span], list[Span]]:
+def stretches(text: str) -> Iterator[str]:
+    """Parts of a long text around what the rules find; every find lies whole in one of them."""
+    start = end = reach = 0
+    for first, _, last in rule_spans(text):
+        if end and (first - AROUND > end or (first >= reach and reach - start > LONG_TEXT)):
+            yield text[start:min(end, first)]
+            start = end = 0
+        if not end:
+            start = max(first - AROUND, reach)
+        reach = max(reach, last)
+        end = reach + AROUND
+    if end:
+        yield text[start:end]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for text in batch.column("text").to_pylist():
+            yield pa.RecordBatch.from_arrays([pa.array(list(stretches(text)), pa.string())], names=["text"])
+
+
+def find_spans(text: str | None, field: SpanField | None) -> tuple[list[Span], list[Span]]:
     """The rules' spans, and those that the field adds outside of them."""
     if not text or not _HINT.search(text):
         return [], []
     base = rule_spans(text)
+    if field is None:
+        return base, []
     taken = iter([*base, (len(text) + 1, 0, len(text) + 1)])
     added, current = [], next(taken)
     reach = 0
@@ -207,7 +234,7 @@ def find_spans(text: str | None, field: SpanField) -> tuple[list[Span], list[Spa
     return base, added
 
 
-def _scan(batches: Iterator[pa.RecordBatch], field: SpanField) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], field: SpanField | None) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32()), ("rule", pa.bool_())]))
     for batch in batches:
         rows = []
@@ -224,8 +251,9 @@ def find_personal_data(docs: DataFrame, sample_rows: int = 400, carry: str | Non
     A span has ``start`` and ``end`` (code points, end exclusive), ``kind``
     (email, ip, card or phone) and ``rule`` (found by a rule, not by the
     field).  They are in order of start, then kind.  The field is fitted on
-    ``sample_rows`` texts that hold personal data by the rules, the first by
-    a hash of the text; without any it adds nothing.
+    ``sample_rows`` texts that look like they hold personal data, the first by
+    a hash of the text; if the rules find nothing in them, it adds nothing.
+    Long texts are learnt from in stretches around what the rules find.
 
     ``carry`` names one more column to pass through.  A null or empty text
     has no spans.  Repeated rows and rows without a
@@ -234,9 +262,11 @@ def find_personal_data(docs: DataFrame, sample_rows: int = 400, carry: str | Non
     prepare_session(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        *([carry] if carry else []))
-    hinted = docs.where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]\.[0-9]+\.[0-9]|[0-9]{4}[ -]?[0-9]{4}")
-                        & (F.length("text") < 20_000))
-    sample = hinted.orderBy(F.xxhash64("text"), "text").select("text").limit(sample_rows).toArrow()
+    hinted = F.col("text").rlike(r"@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]\.[0-9]+\.[0-9]|[0-9]{4}[ -]?[0-9]{4}")
+    size, texts = F.length("text"), docs.select("text")
+    known = texts.where((size < LONG_TEXT) & hinted).unionAll(
+        texts.where((size >= LONG_TEXT) & hinted).mapInArrow(_stretches, "text string"))
+    sample = known.orderBy(F.xxhash64("text"), "text").limit(sample_rows).toArrow()
     field = train(sample.column("text").to_pylist())
     spans = ArrayType(StructType.fromDDL("start int, kind string, end int, rule boolean"))
     return docs.mapInArrow(lambda it: _scan(it, field), StructType([*docs.schema.fields, StructField("spans", spans)]))

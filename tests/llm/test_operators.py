@@ -169,6 +169,24 @@ def test_personal_data_rules_and_learnt_forms(spark):
     assert base == [] and [pii.KINDS[k] for _, k, _ in added] == ["email", "phone"]
 
 
+def test_plain_numbers_are_not_personal_data(spark):
+    rows = [(1, "in 1999 there were 12345678 of 31 kinds"), (2, "chapter 7 " * 3000), *ODD]
+    masked = {r["doc_id"]: r["text"] for r in pii.mask(pii.find_personal_data(table(spark, rows))).collect()}
+    assert all(masked[i] == text for i, text in rows)
+
+
+def test_personal_data_is_learnt_from_long_texts(spark):
+    # Addresses and numbers made up for this test.
+    book = " ".join(f"mail user{i}@site{i}.example.org or +49 30 1234{i:04d} in {i} " + "and so on " * 150 for i in range(60))
+    parts = list(pii.stretches(book))
+    assert sum(len(pii.rule_spans(p)) for p in parts) == 120 and max(map(len, parts)) < pii.LONG_TEXT + 2 * pii.AROUND + 50
+    packed = "user@site.example.org " * 5000
+    assert sum(len(pii.rule_spans(p)) for p in pii.stretches(packed)) == 5000
+    found = pii.find_personal_data(table(spark, [(1, book), (2, "reach me(at)other.example.org in 1999")]))
+    spans = {r["doc_id"]: [(s["kind"], s["rule"]) for s in r["spans"]] for r in found.collect()}
+    assert spans[2] == [("email", False)]
+
+
 def test_license_notices(spark):
     rows = [(1, "x y. " * 50 + "Released under the MIT license!"), (2, "released under the mitt license"),
             (3, licenses.NOTICES["MIT-text"].replace("obtaining", "getting") + " more"), (4, "license " * 900), *ODD]
