@@ -1,7 +1,9 @@
 """Find benchmark items in training documents.
 
-The test items form a BM25 inverted index with impacts in blocks.  Every
-document is cut into overlapping passages, and each passage is a query:
+The test items form BM25 inverted indexes with impacts in blocks, one for each
+class of item lengths.  For each index, every document is cut into overlapping
+passages, long enough that one of them holds a whole item wherever it stands,
+and each passage is a query:
 block-max WAND returns all items above a share of the score that an item
 gives itself.  To reach that share, a
 passage must hold enough of an item's longest words, its guards, which are rare in any text; adding
@@ -128,9 +130,20 @@ def _share(part: bytes, words: np.ndarray, shingles: np.ndarray) -> float:
     return float(np.isin(own, words).mean()) if len(own) else 1.0
 
 
-def leaks(text: bytes, index: ItemIndex, words: int, step: int, least: float, overlap: float) -> dict[int, tuple]:
-    """Items of ``index`` that the text holds: position to (score, question share, answer share)."""
-    hashes = word_hashes(text)
+def length_classes(items: list[tuple[int, str]], words: int, step: int) -> list[tuple[ItemIndex, int]]:
+    """The items in indexes by length, each with the factor by which its passages and steps are longer."""
+    classes: dict[int, list[tuple[int, str]]] = {}
+    for item in items:
+        factor = 1
+        while len(word_hashes(item[1].encode())) > (words - step) * factor:
+            factor *= 2
+        classes.setdefault(factor, []).append(item)
+    return [(ItemIndex(held), factor) for factor, held in sorted(classes.items())]
+
+
+def leaks(text: bytes, hashes: np.ndarray, index: ItemIndex, words: int, step: int, least: float,
+          overlap: float) -> dict[int, tuple]:
+    """Items of ``index`` that the text with these word hashes holds: position to (score, question share, answer share)."""
     if not len(hashes) or not len(index.terms):
         return {}
     at = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
@@ -150,11 +163,14 @@ def leaks(text: bytes, index: ItemIndex, words: int, step: int, least: float, ov
     return found
 
 
-def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex, *settings) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], indexes: list[tuple[ItemIndex, int]], words: int, step: int,
+            *settings) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(doc, index.items[i][0], *values)
-                for doc, text in zip(batch.column("doc_id").to_pylist(), raw_bytes(batch.column("text")), strict=True)
-                for i, values in leaks(text or b"", index, *settings).items()]
+        rows = []
+        for doc, text in zip(batch.column("doc_id").to_pylist(), raw_bytes(batch.column("text")), strict=True):
+            hashes = word_hashes(text)
+            rows += [(doc, index.items[i][0], *values) for index, factor in indexes
+                     for i, values in leaks(text or b"", hashes, index, words * factor, step * factor, *settings).items()]
         columns = list(zip(*rows, strict=True)) or [[]] * 5
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
@@ -170,11 +186,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, passage_words: int = 96, step:
     ``question_share`` and ``answer_share`` (of the five-word shingles, or of
     the words of a shorter part).  Both shares must reach ``overlap``, which
     leaves room for a first or last word that is joined to its surroundings.
+    ``passage_words`` and ``step`` are for items of at most their difference
+    in words; both double for each class of longer items.
 
     Null and empty texts hold nothing and are never found; items without an
     id or words are ignored.  Repeated documents each give their rows.  The
-    index of at most ``ITEMS_IN_INDEX`` items is broadcast; larger benchmarks
-    are searched index by index.
+    indexes of at most ``ITEMS_IN_INDEX`` items are broadcast; larger benchmarks
+    are searched part by part.
     """
     prepare_session(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -184,9 +202,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, passage_words: int = 96, step:
     result = None
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows]))
+        indexes = docs.sparkSession.sparkContext.broadcast(length_classes([tuple(r) for r in rows], passage_words, step))
         found = docs.mapInArrow(
-            lambda it, index=index: _search(it, index.value, passage_words, step, least, overlap),
+            lambda it, indexes=indexes: _search(it, indexes.value, passage_words, step, least, overlap),
             "doc_id long, item_id long, score double, question_share double, answer_share double")
         result = found if result is None else result.unionAll(found)
     return result

@@ -204,6 +204,15 @@ def test_benchmark_items_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(10)]
 
 
+def test_long_benchmark_items_are_found(spark):
+    rng = random.Random(12)
+    items = [(i, " ".join(words(rng, n)) + ". " + " ".join(words(rng, 6)) + ".") for i, n in enumerate((20, 140, 200, 300, 1500))]
+    rows = [(10 * i + k, " ".join([*words(rng, before), text, *words(rng, 400)]))
+            for i, text in items for k, before in enumerate((0, 45, 333))] + [(90, " ".join(words(rng, 4000)))]
+    found = decontaminate.find_leaks(table(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(10 * i + k, i) for i in range(5) for k in range(3)]
+
+
 def test_block_max_wand_returns_all_items_above_the_threshold():
     rng = random.Random(2)
     index = decontaminate.ItemIndex([(i, " ".join(rng.choices("abcdefghijklmnop", k=12))) for i in range(200)])
