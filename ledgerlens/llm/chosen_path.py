@@ -3,11 +3,12 @@
 Every document becomes the set of its distinct word shingles and a MinHash
 signature.  Several independent trees branch the documents: a node picks a
 few signature positions, and documents that agree there continue together.
-Small nodes are compared exhaustively.  In a crowded node every document is
-compared with a few random hubs, which joins a group of near copies without
-listing its pairs; the node branches further while it holds documents that
-are not yet in one component.  Signatures only propose pairs;
-each link is confirmed on the full shingle sets.
+Every document is first compared with the most similar of a few random hubs,
+which joins groups of near copies without listing their pairs.  Nodes that
+still hold several components are then compared exhaustively: small ones pair
+by pair, crowded ones in blocks.  A large node branches further first if that
+leaves fewer pairs to compare.  Signatures only propose pairs; each link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.block_join import links_in_groups
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.storage import BROADCAST_IDS, materialise, prepare_session, raw_bytes
 from ledgerlens.llm.words import mix, shingle_set
 
 POSITIONS = 128
 HUBS = 4
+LARGE_NODE = 512  # documents above which a node may branch further
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, POSITIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+NODE_SCHEMA = "node long, id long, bits1 long, bits2 long"
 SET_SCHEMA = "doc_id long, n_shingles long, key1 long, key2 long, signature binary, bits1 long, bits2 long"
 
 
@@ -72,7 +76,8 @@ def descend(nodes: np.ndarray, signatures: np.ndarray, extra: float) -> tuple[np
 
 
 def _branch(batches: Iterator[pa.RecordBatch], trees: int, levels: int, extra: float) -> Iterator[pa.RecordBatch]:
-    """Nodes reached after ``levels`` levels, from the row's node or from the roots of ``trees`` trees."""
+    """Nodes reached after ``levels`` levels, from the row's ``parent`` or from the roots of ``trees`` trees."""
+    carried = ["id", "bits1", "bits2"] + ([] if trees else ["parent"])
     for batch in batches:
         if not len(batch):
             continue
@@ -82,14 +87,13 @@ def _branch(batches: Iterator[pa.RecordBatch], trees: int, levels: int, extra: f
             nodes = mix(np.tile(np.arange(1, trees + 1, dtype=np.uint64), len(batch)))
         else:
             rows = np.arange(len(batch))
-            nodes = batch.column("node").to_numpy().astype(np.int64).view(np.uint64)
+            nodes = batch.column("parent").to_numpy().astype(np.int64).view(np.uint64)
         for _ in range(levels):
             kept, nodes = descend(nodes, table[rows], extra)
             rows = rows[kept]
         at = pa.array(rows)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(nodes.view(np.int64)), *(batch.column(c).take(at) for c in ("id", "bits1", "bits2"))],
-            names=["node", "id", "bits1", "bits2"])
+            [pa.array(nodes.view(np.int64)), *(batch.column(c).take(at) for c in carried)], names=["node", *carried])
 
 
 def _likeness(a1: Column, a2: Column, b1: Column, b2: Column) -> Column:
@@ -113,11 +117,11 @@ def _members(nodes: DataFrame, component: DataFrame | None) -> DataFrame:
     return nodes.join(hubs, "node")
 
 
-def _proposals(members: DataFrame, small: int, floor: float, every_hub: bool) -> DataFrame:
+def _proposals(members: DataFrame, small: int, floor: float) -> DataFrame:
     """Likely pairs ``(a, b)`` of different components.
 
     Small nodes give all their pairs.  In larger nodes a document is paired
-    with every hub, or only with the most similar hub of all its nodes.
+    with the most similar hub of all its nodes.
     """
     x = F.col("x")
 
@@ -132,8 +136,7 @@ def _proposals(members: DataFrame, small: int, floor: float, every_hub: bool) ->
     likeness = _likeness(F.col("x.bits1"), F.col("x.bits2"), F.col("y.bits1"), F.col("y.bits2"))
     crowded = likely(stars.where(F.col("n") > small)).select(
         F.col("x.id").alias("x"), F.col("y.id").alias("y"), likeness.alias("likeness"))
-    if not every_hub:
-        crowded = crowded.groupBy("x").agg(F.max_by("y", F.struct("likeness", -F.col("y"))).alias("y"))
+    crowded = crowded.groupBy("x").agg(F.max_by("y", F.struct("likeness", -F.col("y"))).alias("y"))
     twos = likely(stars.where((F.col("n") == 2) & (F.col("n") <= small)))
     pairs = (crowded.select("x", "y").unionAll(twos.select("x.id", "y.id"))
              .unionAll(likely(packed).select("x.id", "y.id")))
@@ -174,8 +177,31 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Da
     return materialise(links, "confirmed")
 
 
+def _linked_in_blocks(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the components of crowded nodes, as a stored table."""
+    ids = members.select("id").distinct()
+    ids = F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
+    sets = (docs.join(ids, docs.doc_id == ids.id).select("id", "text")
+            .mapInArrow(lambda it: _sets(it, size), "id long, shingles binary"))
+    return materialise(links_in_groups(members, sets, percent), "block-links")
+
+
+def _branched(crowded: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Children of the nodes that two more levels leave with less than half of the pairs, and members of all others."""
+    children = materialise(
+        crowded.where(F.col("n") > LARGE_NODE).select("id", F.col("node").alias("parent"))
+        .join(classes.select("id", "signature", "bits1", "bits2"), "id")
+        .mapInArrow(lambda it: _branch(it, 0, 2, 1.0), f"{NODE_SCHEMA}, parent long"), "children")
+    after = children.groupBy("parent", "node").agg(F.count("*").alias("m")).groupBy("parent").agg(
+        F.sum(F.col("m") * F.col("m")).alias("after"))
+    before = crowded.select(F.col("node").alias("parent"), "n").distinct()
+    split = materialise(before.join(after, "parent").where("2 * after < n * n").select("parent"), "split")
+    return (children.join(split, "parent", "left_semi").select("node", "id", "bits1", "bits2"),
+            crowded.join(split.withColumnRenamed("parent", "node"), "node", "left_anti"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75, trees: int = 5, levels: int = 2,
-                    small_node: int = 24, deeper: int = 2) -> DataFrame:
+                    small_node: int = 24) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``,
@@ -184,11 +210,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
     class first, so a group of copies of any size enters the join once.
 
     ``trees`` independent trees with two children a node make a pair at the
-    threshold meet with probability above 0.9999; ``deeper`` is how often
-    crowded nodes branch again, by four levels each time: deeper nodes hold
-    ever more similar documents, so their hubs find the links that are left.
-    A document is checked against its most similar hub on the way down and
-    against every hub of its deepest nodes.
+    threshold meet with probability above 0.999, however deep they branch.
+    Every node of several components is compared exhaustively in the end, so
+    a pair that meets is found, also in large groups of documents that are
+    all nearly similar enough.
 
     Null and empty texts have no shingles and link with nothing.  Rows that
     repeat a doc_id count as one document.  A row without a doc_id is never
@@ -200,27 +225,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75,
     classes = materialise(
         rows.where("n_shingles > 0 and doc_id is not null").groupBy("key1", "key2", "n_shingles")
         .agg(F.min(F.struct("doc_id", "signature", "bits1", "bits2")).alias("x"))
-        .select("key1", "key2", F.col("x.doc_id").alias("id"), "x.signature", "x.bits1", "x.bits2"), "classes")
-    node_schema = "node long, id long, bits1 long, bits2 long"
+        .select("key1", "key2", "n_shingles", F.col("x.doc_id").alias("id"), "x.signature", "x.bits1", "x.bits2"), "classes")
     floor = percent / 100 - 0.22  # nearly four standard deviations of the estimate below the threshold
 
     nodes = materialise(classes.select("id", "signature", "bits1", "bits2").mapInArrow(
-        lambda it: _branch(it, trees, levels, 1.0), node_schema), "nodes")
+        lambda it: _branch(it, trees, levels, 1.0), NODE_SCHEMA), "nodes")
     # First each document's most similar hub: that joins nearly all of every group with one check a document.
-    links = _confirmed(docs, _proposals(_members(nodes, None), 0, floor, False), shingle_words, percent)
+    links = _confirmed(docs, _proposals(_members(nodes, None), 0, floor), shingle_words, percent)
     component = connected_components(links)
-    for depth in range(deeper + 1):
+    pairs = blocks = None
+    while True:
         members = materialise(_members(nodes, component), "members")
-        more = _confirmed(docs, _proposals(members, small_node, floor, depth == deeper), shingle_words, percent)
-        if not more.isEmpty():
-            links = links.unionAll(more)
-            component = connected_components(links)
-        crowded = members.where(F.col("n") > small_node).select("node", "id", "bits1", "bits2")
-        if depth == deeper or crowded.isEmpty():
+        likely = _proposals(members.where(F.col("n") <= small_node), small_node, floor)
+        pairs = likely if pairs is None else pairs.unionAll(likely)
+        crowded = members.where(F.col("n") > small_node).select("node", "id", "part", "n")
+        large = not crowded.where(F.col("n") > LARGE_NODE).isEmpty()
+        if large:
+            nodes, crowded = _branched(crowded, classes)
+        blocks = crowded if blocks is None else blocks.unionAll(crowded)
+        if not large:
             break
-        crowded = _members(crowded, component).select("node", "id")
-        nodes = materialise(crowded.join(classes, "id").select("node", "id", "signature", "bits1", "bits2").mapInArrow(
-            lambda it: _branch(it, 0, 4, 1 / 3), node_schema), "nodes")
+    blocks = materialise(blocks.join(classes.select("id", "n_shingles"), "id").select("node", "id", "part", "n_shingles"), "crowded")
+    links = links.unionAll(_confirmed(docs, pairs, shingle_words, percent))
+    if not blocks.isEmpty():
+        links = links.unionAll(_linked_in_blocks(docs, blocks, shingle_words, percent))
+    component = connected_components(links)
 
     named = (classes.join(component, "id", "left")
              .select("key1", "key2", F.coalesce("component_id", "id").alias("class_id")))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    chosen_path, components, cover_tree, decontaminate, language, licenses, packing, pii, quality, suffix_dedup, toxicity)
+    block_join, chosen_path, components, cover_tree, decontaminate, language, licenses, packing, pii, quality, suffix_dedup, toxicity)
 
 # Extra columns whose names clash with what operators compute.
 SCHEMA = "doc_id long, text string, lang string, score string, spans string, id string"
@@ -81,6 +81,28 @@ def test_near_duplicates_equal_brute_force(spark, copies):
         assert row["kept"] == (row["doc_id"] == row["component_id"])
 
 
+def test_near_duplicates_among_thousands_of_nearly_similar_documents(spark):
+    rng = random.Random(6)
+    form = words(rng, 100)
+    tails = [words(rng, 19, "abcdefghijklmnopqrst") for _ in range(3000)]
+    for i in range(0, 60, 2):  # 0.77 alike, all others 0.72
+        tails[i + 1][:4] = tails[i][:4]
+    rows = [(i, " ".join(form + tail)) for i, tail in enumerate(tails)]
+    found = {r["doc_id"]: r["component_id"] for r in chosen_path.near_duplicates(table(spark, rows)).collect()}
+    assert found == {i: i - i % 2 if i < 60 else i for i in range(3000)}
+
+
+def test_block_links_join_what_all_links_join():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 60, 40).astype(np.uint64)) for _ in range(50)]
+    both = block_join.intersections(sets[:20], sets[20:])
+    assert both.tolist() == [[len(np.intersect1d(a, b)) for b in sets[20:]] for a in sets[:20]]
+    linked = both >= np.quantile(both, 0.95)
+    chosen = block_join.joining(linked, np.arange(20), np.arange(20, 50))
+    every = roots(range(50), [(i, j + 20) for i, j in np.argwhere(linked).tolist()])
+    assert roots(range(50), [(i, j + 20) for i, j in chosen]) == every and len(chosen) == 50 - len(set(every.values()))
+
+
 def test_repeated_passages_equal_brute_force(spark, copies):
     owner: dict[bytes, int] = {}
     texts = [(2**63 - 1 if i is None else i, (t or "").encode()) for i, t in copies]
