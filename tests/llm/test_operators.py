@@ -217,6 +217,15 @@ def test_license_notices(spark):
     assert found[1, "MIT"]["first_word"] == 100 and found[1, "MIT"]["containment"] == 1
 
 
+def test_every_license_notice_is_reported_as_itself(spark):
+    names = list(licenses.NOTICES)
+    rows = [(i, f"some words before. {licenses.NOTICES[name]}. And some after.") for i, name in enumerate(names)]
+    rows += [(500, "All rights reserved."), (501, "all rights were reserved")]
+    found = licenses.find_licenses(table(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["license"], r["containment"], r["first_word"]) for r in found) == [
+        *((i, name, 1.0, 3) for i, name in enumerate(names)), (500, "All-rights-reserved", 1.0, 0)]
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(9)
     items = [(i, " ".join(words(rng, 25)) + ". " + " ".join(words(rng, 4)) + ".") for i in range(30)] + [(None, "x"), (77, " ")]
