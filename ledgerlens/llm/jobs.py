@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    chosen_path, cover_tree, decontaminate, language, licenses, packing, pii, quality, suffix_dedup, toxicity)
+    chosen_path, cover_tree, decontaminate, filter_audit, language, licenses, packing, pii, quality, records,
+    suffix_dedup, toxicity, vector_codes)
 from ledgerlens.llm.storage import fold_of
+from ledgerlens.session import fresh_folder
 
 
 def read(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -82,3 +84,22 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
 def license_notices(spark: SparkSession, source: str) -> DataFrame:
     """License notices in every document."""
     return licenses.find_licenses(read(spark, source, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Eight-byte code of every embedding, its error and the error summed per label."""
+    coded = vector_codes.compress_vectors(read(spark, source, "embeddings"))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def token_records(spark: SparkSession, source: str) -> DataFrame:
+    """Write all documents as binary token records and list them from the files: place, length and checksum of the ids."""
+    path = fresh_folder(spark, "token-records")
+    records.write_records(read(spark, source, "documents"), path)
+    index = records.index_records(spark, path, fresh_folder(spark, "token-index"))
+    return index.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def filter_interactions(spark: SparkSession, source: str) -> DataFrame:
+    """What each of five common corpus filters removes at each step of every order, per language."""
+    return filter_audit.audit_filters(read(spark, source, "documents"), read(spark, source, "labels"))
