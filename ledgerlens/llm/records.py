@@ -4,7 +4,7 @@ A record is framed like this, all numbers little-endian:
 
     8 bytes  length of the payload
     4 bytes  masked CRC-32 of the length
-    n bytes  payload: doc_id (8 bytes), 1 if the row has a doc_id else 0 (4 bytes), then the token ids (4 bytes each)
+    n bytes  payload: doc_id (8 bytes), 1 if there is one else 0 (2 bytes), bytes per id (2 bytes), token ids
     4 bytes  masked CRC-32 of the payload
 
 Masking rotates a checksum and adds a constant, so that checksums of data
@@ -21,12 +21,13 @@ import struct
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import materialise, prepare_session
-from ledgerlens.llm.tokens import TokenEncoder, share_vocabulary
+from ledgerlens.llm.tokens import share_vocabulary, worker_encoder
 
 END_OF_DOCUMENT = 0
 FILE_BYTES = 32 << 20  # text bytes a file; a task holds one file while reading
@@ -47,11 +48,11 @@ def frame(payload: bytes) -> bytes:
 SEPARATOR = frame(b"")
 
 
-def pack_payload(doc_id: int | None, ids: bytes) -> bytes:
-    return struct.pack("<qI", doc_id or 0, doc_id is not None) + ids
+def pack_payload(doc_id: int | None, ids: bytes, width: int) -> bytes:
+    return struct.pack("<qHH", doc_id or 0, doc_id is not None, width) + ids
 
 
-def read_frames(content: bytes) -> Iterator[tuple[int, int, int | None, memoryview]]:
+def read_frames(content: bytes) -> Iterator[tuple[int, int, int | None, np.ndarray]]:
     """``(offset, bytes, doc_id, ids)`` of every record of a file; a damaged record is an error."""
     view, at = memoryview(content), 0
     while at < len(view):
@@ -64,16 +65,17 @@ def read_frames(content: bytes) -> Iterator[tuple[int, int, int | None, memoryvi
         if masked_checksum(payload) != view[end:end + 4]:
             raise ValueError(f"damaged record at byte {at}")
         if size:
-            doc_id, known = struct.unpack_from("<qI", payload)
-            yield at, size + 16, doc_id if known else None, payload[12:]
+            doc_id, known, width = struct.unpack_from("<qHH", payload)
+            yield at, size + 16, doc_id if known else None, np.frombuffer(payload[12:], f"<u{width}").astype("<u4")
         at = end + 4
 
 
 def _encode(batches: Iterator[pa.RecordBatch], definition: str, end: int) -> Iterator[pa.RecordBatch]:
-    encoder, closing = TokenEncoder(definition), struct.pack("<I", end)
+    encoder = worker_encoder(definition)
+    closing = end.to_bytes(encoder.width, "little")
     for batch in batches:
         ids = encoder.encode(batch.column("text").to_pylist())
-        records = [frame(pack_payload(doc, i + closing)) for doc, i in
+        records = [frame(pack_payload(doc, i + closing, encoder.width)) for doc, i in
                    zip(batch.column("doc_id").to_pylist(), ids, strict=True)]
         yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
 
@@ -106,8 +108,8 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, content in zip(*(batch.column(c).to_pylist() for c in ("path", "content")), strict=True):
             rows, before = [], 0
             for at, size, doc, ids in read_frames(content):
-                rows.append((doc, path, at, size, before, len(ids) // 4, zlib.crc32(ids)))
-                before += len(ids) // 4
+                rows.append((doc, path, at, size, before, len(ids), zlib.crc32(ids)))
+                before += len(ids)
             columns = list(zip(*rows, strict=True)) or [[]] * len(PLACES)
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, PLACES, strict=True)], schema=PLACES)
 
@@ -155,7 +157,7 @@ def index_records(spark: SparkSession, path: str, index_path: str) -> DataFrame:
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content, wanted in zip(*(batch.column(c).to_pylist() for c in ("content", "wanted")), strict=True):
-            rows = [(doc, bytes(ids)) for place in wanted for _, _, doc, ids in
+            rows = [(doc, ids.tobytes()) for place in wanted for _, _, doc, ids in
                     read_frames(memoryview(content)[place["offset"]:place["offset"] + place["bytes"]])]
             columns = list(zip(*rows, strict=True)) or [[], []]
             yield pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary())],
@@ -163,7 +165,8 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fetch_records(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
-    """The records that ``wanted``, any rows of the index, points to: ``doc_id`` and ``ids``.
+    """The records that ``wanted``, any rows of the index, points to: ``doc_id`` and ``ids``
+    (little-endian unsigned 32-bit).
 
     Each file is read once for all its wanted records.  A record listed twice
     is returned twice.

@@ -1,7 +1,7 @@
-r"""Token ids of whole texts with a published byte-level vocabulary, as little-endian unsigned 32-bit bytes.
+r"""Token ids of whole texts with a published byte-level vocabulary, as packed little-endian numbers.
 
-The vocabulary never joins a character with white space after it, so a text
-may be cut there without changing its ids.  Every distinct piece is encoded
+The vocabulary never joins a character with white space after it, nor a letter
+with a punctuation mark, so a text may be cut there without changing its ids.  Every distinct piece is encoded
 once by the tokenizers library and remembered: real text repeats its words.
 New pieces of many texts go through the library together, and the known byte
 length of each token says where one piece ends and the next begins.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from pyspark import Broadcast
@@ -18,9 +19,9 @@ from pyspark.sql import SparkSession
 
 # The characters with the Unicode property White_Space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+PIECES = re.compile(f"[{SPACE}]*(?:[A-Za-z]+(?=[{SPACE}.,;:!?])|[^{SPACE}]+)|[{SPACE}]+")
 WORD = re.compile(f"[{SPACE}][^{SPACE}]+")
-REMEMBERED = 500_000  # pieces that a worker remembers
+REMEMBERED = 250_000  # pieces in each of a worker's two memories
 LONGEST = 32  # characters of a remembered piece
 
 
@@ -30,14 +31,26 @@ def share_vocabulary(spark: SparkSession, tokenizer_dir: str | None) -> Broadcas
         return spark.sparkContext.broadcast(file.read())
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> "TokenEncoder":
+    """The encoder of this Python worker, which later tasks find with its memory filled."""
+    return TokenEncoder(definition)
+
+
 class TokenEncoder:
-    """Encodes texts with the vocabulary in ``definition``, the text of a tokenizers JSON file."""
+    """Encodes texts with the vocabulary in ``definition``, the text of a tokenizers JSON file.
+
+    ``width`` is the number of bytes an id takes: 2 if the whole vocabulary
+    fits, else 4.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.known, self.older = {}, {}
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         added = self.tokenizer.get_added_tokens_decoder()
         # In the vocabulary one character stands for one byte; added tokens are plain text.
         self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
@@ -45,24 +58,27 @@ class TokenEncoder:
             self.sizes[i] = len(token.encode()) if i in added else len(token)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, f"<u{self.width}")
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces: words after one white space all at once, anything else alone."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        recalled = {p: self.older[p] for p in pieces if p in self.older}
+        self.known.update(recalled)
+        pieces = pieces.difference(recalled)
         words = [p for p in pieces if WORD.fullmatch(p)]
         if words:
             ids = self._ids("".join(words))
             ends = np.cumsum([len(w.encode()) for w in words])
-            cuts = (4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)).tolist()
+            cuts = (self.width * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)).tolist()
             data = ids.tobytes()
             self.known.update(zip(words, [data[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
         for piece in pieces.difference(words):
             self.known[piece] = self._ids(piece).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of every text; a null text has none."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        """The ids of every text, ``width`` bytes each; a null text has none."""
         cut = [PIECES.findall(text or "") for text in texts]
         found = [list(map(self.known.get, pieces)) for pieces in cut]
         gaps = [(pieces, ids, [at for at, i in enumerate(ids) if i is None])

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import filter_audit, records, vector_codes
+from ledgerlens.llm import filter_audit, records, tokens, vector_codes
 from ledgerlens.llm.tokens import TokenEncoder
 from ledgerlens.session import fresh_folder
 
@@ -92,20 +92,29 @@ def vocabulary():
 def test_pieces_give_the_ids_of_whole_texts(vocabulary):
     rng = np.random.default_rng(5)
     bits = ["a", "B", "'s", "'ll", "1", "23", " ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "　", "​",
-            "é", "!", "..", "<|endoftext|>", "中", "\U0001f600", "'"]
+            "é", "!", "..", ",", ")", "<|endoftext|>", "中", "\U0001f600", "'"]
     texts = ["".join(rng.choice(bits, rng.integers(0, 14))) for _ in range(5000)] + [None]
     encoder = TokenEncoder(vocabulary)
     plain = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
-    assert encoder.encode(texts) == [np.array(p.ids, "<u4").tobytes() for p in plain]
+    assert encoder.encode(texts) == [np.array(p.ids, "<u2").tobytes() for p in plain]
 
 
 def test_very_long_runs_are_encoded(vocabulary):
     encoder = TokenEncoder(vocabulary)
     spaces, letters = encoder.encode([" " * 1_000_000 + "x", "a" * 1_000_000])
-    assert len(spaces) == 4_000_000 and len(letters) > 0
+    assert len(spaces) == 2_000_000 and len(letters) > 0
     assert all(len(p) <= 32 for p in encoder.known)
 
 
+def test_a_full_memory_changes_no_ids(vocabulary, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 20)
+    texts = [f"word{i % 90} and{i % 7} x,y {i}" for i in range(500)]
+    encoder = TokenEncoder(vocabulary)
+    plain = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    got = [encoder.encode([t])[0] for t in texts]
+    assert got == [np.array(p.ids, "<u2").tobytes() for p in plain] and len(encoder.known) < 40
+
+
 def test_records_come_back_in_order_and_by_index(spark, vocabulary):
     texts = ["one two three", None, "", "three\n\ntwo  one", "<|endoftext|> x", "w " * 3000] * 30
     rows = [(i * 3 if i != 7 else None, t, "en", 1) for i, t in enumerate(texts)]
@@ -133,8 +142,8 @@ def test_an_empty_table_gives_no_records(spark):
 
 
 def test_damaged_records_are_errors():
-    good = records.frame(records.pack_payload(4, b"\1\0\0\0")) + records.SEPARATOR
-    assert [(a, n, d, bytes(i)) for a, n, d, i in records.read_frames(good)] == [(0, 32, 4, b"\1\0\0\0")]
+    good = records.frame(records.pack_payload(4, b"\1\0\2\0", 2)) + records.SEPARATOR
+    assert [(a, n, d, i.tolist()) for a, n, d, i in records.read_frames(good)] == [(0, 32, 4, [1, 2])]
     for at in range(len(good)):
         broken = good[:at] + bytes([good[at] ^ 4]) + good[at + 1:]
         with pytest.raises(ValueError):
