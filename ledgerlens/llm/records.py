@@ -30,7 +30,8 @@ from ledgerlens.llm.storage import materialise, prepare_session
 from ledgerlens.llm.tokens import share_vocabulary, worker_encoder
 
 END_OF_DOCUMENT = 0
-FILE_BYTES = 32 << 20  # text bytes a file; a task holds one file while reading
+FILE_BYTES = 16 << 20  # text bytes a file; a task holds one file while reading
+ROWS = 1000  # texts encoded together
 PLACES = pa.schema([("doc_id", pa.int64()), ("file", pa.string()), ("offset", pa.int64()), ("bytes", pa.int64()),
                     ("before", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
 
@@ -52,7 +53,7 @@ def pack_payload(doc_id: int | None, ids: bytes, width: int) -> bytes:
     return struct.pack("<qHH", doc_id or 0, doc_id is not None, width) + ids
 
 
-def read_frames(content: bytes) -> Iterator[tuple[int, int, int | None, np.ndarray]]:
+def read_frames(content: bytes | memoryview | pa.Buffer) -> Iterator[tuple[int, int, int | None, np.ndarray]]:
     """``(offset, bytes, doc_id, ids)`` of every record of a file; a damaged record is an error."""
     view, at = memoryview(content), 0
     while at < len(view):
@@ -74,10 +75,12 @@ def _encode(batches: Iterator[pa.RecordBatch], definition: str, end: int) -> Ite
     encoder = worker_encoder(definition)
     closing = end.to_bytes(encoder.width, "little")
     for batch in batches:
-        ids = encoder.encode(batch.column("text").to_pylist())
-        records = [frame(pack_payload(doc, i + closing, encoder.width)) for doc, i in
-                   zip(batch.column("doc_id").to_pylist(), ids, strict=True)]
-        yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
+        for start in range(0, batch.num_rows, ROWS):
+            some = batch.slice(start, ROWS)
+            ids = encoder.encode(some.column("text").to_pylist())
+            records = [frame(pack_payload(doc, i + closing, encoder.width)) for doc, i in
+                       zip(some.column("doc_id").to_pylist(), ids, strict=True)]
+            yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
 
 
 def write_records(docs: DataFrame, path: str, tokenizer_dir: str | None = None, end: int = END_OF_DOCUMENT,
@@ -105,9 +108,9 @@ def write_records(docs: DataFrame, path: str, tokenizer_dir: str | None = None,
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per record of the given files; ``before`` counts the ids in front of it in its file."""
     for batch in batches:
-        for path, content in zip(*(batch.column(c).to_pylist() for c in ("path", "content")), strict=True):
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
             rows, before = [], 0
-            for at, size, doc, ids in read_frames(content):
+            for at, size, doc, ids in read_frames(content.as_buffer()):
                 rows.append((doc, path, at, size, before, len(ids), zlib.crc32(ids)))
                 before += len(ids)
             columns = list(zip(*rows, strict=True)) or [[]] * len(PLACES)
@@ -156,9 +159,10 @@ def index_records(spark: SparkSession, path: str, index_path: str) -> DataFrame:
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for content, wanted in zip(*(batch.column(c).to_pylist() for c in ("content", "wanted")), strict=True):
+        for content, wanted in zip(batch.column("content"), batch.column("wanted").to_pylist(), strict=True):
+            content = memoryview(content.as_buffer())
             rows = [(doc, ids.tobytes()) for place in wanted for _, _, doc, ids in
-                    read_frames(memoryview(content)[place["offset"]:place["offset"] + place["bytes"]])]
+                    read_frames(content[place["offset"]:place["offset"] + place["bytes"]])]
             columns = list(zip(*rows, strict=True)) or [[], []]
             yield pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary())],
                                   ["doc_id", "ids"])
