@@ -55,7 +55,7 @@ def pack_payload(doc_id: int | None, ids: bytes, width: int) -> bytes:
 
 def read_frames(content: bytes | memoryview | pa.Buffer) -> Iterator[tuple[int, int, int | None, np.ndarray]]:
     """``(offset, bytes, doc_id, ids)`` of every record of a file; a damaged record is an error."""
-    view, at = memoryview(content), 0
+    view, at = memoryview(content).cast("B"), 0
     while at < len(view):
         head = view[at:at + 12]
         size = int.from_bytes(head[:8], "little")
