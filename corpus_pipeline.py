@@ -14,7 +14,7 @@ from ledgerlens.llm import chosen_path, decontaminate, packing, pii, toxicity
 from ledgerlens.llm.jobs import read
 from ledgerlens.llm.storage import materialise, without
 
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.5  # stricter than the label of a single text: of clean texts, half as many go
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

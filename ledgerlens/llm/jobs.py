@@ -57,7 +57,7 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     scored = toxicity.score_toxicity(read(spark, source, "documents"), read(spark, source, "labels"),
                                      learn=fold_of("doc_id", 4) != 2)
     return scored.select("doc_id", (fold_of("doc_id", 4) == 2).alias("held_out"), "score",
-                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+                         (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:

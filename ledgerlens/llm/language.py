@@ -8,7 +8,6 @@ sample; scoring runs all windows of a batch side by side.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import prepare_session, raw_bytes
+from ledgerlens.llm.storage import hashed_share, prepare_session, raw_bytes
 
 WINDOW, HIDDEN, SIDE_BY_SIDE = 64, 8, 4096
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _gate(x: np.ndarray) -> np.ndarray:
@@ -142,7 +140,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: ByteGRU) -> Iterator[pa.R
         if held:
             flush()
         share = pooled / np.maximum(pooled.sum(axis=1, keepdims=True), 1e-9)
-        known = [bool(t) and _LETTER.search(t.decode("utf-8", "replace")) is not None for t in texts]
+        known = [bool(t) and any(map(str.isalpha, t.decode("utf-8", "replace"))) for t in texts]
         named = [model.languages[k] if ok else "und" for k, ok in zip(share.argmax(axis=1), known, strict=True)]
         score = np.where(known, share.max(axis=1), 0.0)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(named), pa.array(score)],
@@ -167,7 +165,7 @@ def identify_language(docs: DataFrame, learn: Column, sample_docs: int = 3000, w
                        F.col("lang").cast("string").alias("lang"))
     known = docs.where(F.col("lang").isNotNull() & learn)
     share = min(1.0, sample_docs / max(known.select("lang").count(), 1))
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = known.where(hashed_share("doc_id", share))
     step = F.greatest(F.lit(1), F.floor(F.length("text") / windows_per_doc)).cast("int")  # pieces from all over the text
     pieces = picked.where(F.length("text") > 0).select("lang", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(windows_per_doc - 1)), lambda k: F.substring("text", k * step + 1, F.lit(WINDOW)))).alias("piece"))

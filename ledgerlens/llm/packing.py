@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import prepare_session
+from ledgerlens.llm.tokens import share_vocabulary, worker_encoder
 
 # The split pattern of the published byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -100,12 +101,16 @@ class Packer:
                                           schema=SCHEMA)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], ranks: bytes, capacity: int) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], ranks: bytes, definition: str, capacity: int) -> Iterator[pa.RecordBatch]:
     encoder = load_encoder(ranks)
     packer = Packer(capacity, TaskContext.get().partitionId())
     for batch in batches:
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            ids = encoder.encode_to_numpy(text or "", allowed_special="all")
+            try:
+                ids = encoder.encode_to_numpy(text or "", allowed_special="all")
+            except ValueError:  # a run of white space too long for its split pattern
+                slower = worker_encoder(definition)
+                ids = np.frombuffer(slower.encode([text])[0], f"<u{slower.width}").astype(np.uint32)
             packer.add(doc, np.append(ids, np.uint32(SEPARATOR)))
             if len(packer.rows) > 4000:
                 yield packer.take()
@@ -133,8 +138,9 @@ def pack_sequences(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # under 1 MB, whatever the corpus
+    vocabulary = share_vocabulary(docs.sparkSession, tokenizer_dir)
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(lambda it: _pack(it, ranks.value, capacity),
+            .mapInArrow(lambda it: _pack(it, ranks.value, vocabulary.value, capacity),
                         "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
             .select("doc_id", "start", F.expr("octet_length(ids) div 4").alias("length"), "ids", "doc_tokens",
                     "sequence_id", "offset"))

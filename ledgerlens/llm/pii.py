@@ -32,7 +32,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[^0-9]")
 _HINT = re.compile(r"[0-9@]|\((?:at|AT)\)")
-_TOKEN = re.compile(r"[A-Za-z0-9@.+()_-]*(?:[0-9@]|\((?:at|AT)\))[A-Za-z0-9@.+()_-]*")
+# Tried only where a run of these characters starts, so that long runs without a digit take linear time.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9@.+()_-])[A-Za-z0-9@.+()_-]*(?:[0-9@]|\((?:at|AT)\))[A-Za-z0-9@.+()_-]*")
 
 Span = tuple[int, int, int]  # start, position in KINDS, end
 
@@ -54,7 +55,8 @@ def rule_spans(text: str) -> list[Span]:
             end = match.end()
             found.append((start, 0, end))
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         digits = _DIGITS.sub("", match[0])
@@ -93,7 +95,7 @@ def span_features(span: str, tokens: int) -> np.ndarray:
         1, tokens == 1, tokens > 1, at, at and "." in span.rpartition("at)" if "@" not in span else "@")[2],
         letters == 0, letters > 0 and not at, n == 0, 0 < n < 8, 8 <= n < 10, 10 <= n <= 13, 14 <= n <= 19, n > 19,
         14 <= n <= 19 and letters == 0 and luhn(digits), span.startswith("+"), span.startswith("00"),
-        len(parts) == 4 and all(p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts), "(" in span and not at,
+        len(parts) == 4 and all(p.isdecimal() and len(p) < 4 and int(p) < 256 for p in parts), "(" in span and not at,
         len(span) > 40], float)
 
 

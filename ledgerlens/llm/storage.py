@@ -55,6 +55,11 @@ def fold_of(doc_id: str | Column, folds: int) -> Column:
     return F.pmod(F.crc32(column.cast("string")), F.lit(folds))
 
 
+def hashed_share(key: str, share: float) -> Column:
+    """True for about ``share`` of all keys, always the same ones; a null key counts like any other."""
+    return F.xxhash64(key) <= F.lit(min(int(share * 2**64), 2**64 - 1) - 2**63)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, learn: Column, rows: int) -> DataFrame:
     """At most about ``rows`` documents with a known 0/1 ``target``, chosen by a hash of their id.
 
@@ -64,5 +69,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, learn: Colu
     known = labels.where(F.col(target).isin(0, 1) & learn).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col(target).cast("int").alias("target"))
     share = min(1.0, rows / max(known.count(), 1))
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = known.where(hashed_share("doc_id", share))
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # bounded by ``rows``

@@ -11,9 +11,9 @@ calibrated for each combination.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import labelled_sample, prepare_session
+from ledgerlens.llm.storage import labelled_sample, materialise, prepare_session
 
 EDGES = ".,;:!?|#$%&*\"'()[]{}<>=-_~"
 REPEATS = 3  # a window is compressed three times over, so that even short ones pay for a match with either dictionary
 LONGEST = 24  # longer windows share one threshold
+DICTIONARY_WORDS = 20_000  # a dictionary holds no more
+TOXIC_FROM = 0.3  # score from which a text counts as toxic
 REMEMBERED = 400_000  # windows whose evidence a worker remembers
 
 
@@ -82,48 +84,90 @@ class Scorer:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.model.slope * self.evidence(text) + self.model.offset))))
 
 
-def _marking_words(texts: list[set[str]], toxic: np.ndarray, least: float) -> tuple[list[str], list[str]]:
-    """Words far more frequent in toxic texts than chance allows, strongest last, and equally many ordinary ones."""
-    inside, outside = Counter(), Counter()
-    for words, y in zip(texts, toxic, strict=True):
-        (inside if y else outside).update(words)
-    n1, n0 = max(int(toxic.sum()), 1), max(int((1 - toxic).sum()), 1)
-    strength = {}
-    for word, n in inside.items():
-        if n >= 3 and len(word) > 2:
-            spread = math.sqrt((n + outside[word]) / (n1 + n0) * (1 / n1 + 1 / n0))
-            strength[word] = (n / n1 - outside[word] / n0) / spread
-    marked = sorted((w for w, s in strength.items() if s >= least), key=lambda w: (strength[w], w))
-    plain = [w for w, _ in sorted(outside.items(), key=lambda x: (-x[1], x[0])) if w and w not in strength]
-    return marked, plain[:max(2 * len(marked), 50)][::-1]
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct windows of every text with the text's label."""
+    for batch in batches:
+        for text, label in zip(batch.column("text").to_pylist(), batch.column("target").to_pylist(), strict=True):
+            found = list(set(windows(text)) - {""})
+            yield pa.record_batch([pa.array(found, pa.string()), pa.array([label] * len(found), pa.int32())],
+                                  ["word", "target"])
 
 
-def train(texts: list[str], toxic: np.ndarray, least: float = 6.0) -> CompressionModel:
-    """Build both dictionaries and calibrate them.
+def _cells(batches: Iterator[pa.RecordBatch], model: CompressionModel) -> Iterator[pa.RecordBatch]:
+    """The distinct (length, compressed length, saving) of every text's windows with the text's label."""
+    saving = lru_cache(REMEMBERED)(model.open().saving)
+    for batch in batches:
+        for text, label in zip(batch.column("text").to_pylist(), batch.column("target").to_pylist(), strict=True):
+            cells = {saving(w) for w in set(windows(text)) if w}
+            size, compressed, saved = zip(*cells, strict=True) if cells else ([], [], [])
+            yield pa.record_batch([*(pa.array(c, pa.int32()) for c in (size, compressed, saved)),
+                                   pa.array([label] * len(cells), pa.int32())],
+                                  ["size", "compressed", "saving", "target"])
 
-    ``least`` is the strength, in standard deviations, from which a word
-    marks toxic texts; words that chance could have put there stay out, so
-    the same texts can serve for the calibration.
+
+def _evidence(batches: Iterator[pa.RecordBatch], model: CompressionModel) -> Iterator[pa.RecordBatch]:
+    scorer = model.open()
+    for batch in batches:
+        best = [scorer.evidence(t) for t in batch.column("text").to_pylist()]
+        yield pa.record_batch([pa.array(best, pa.float64()), batch.column("target")], ["evidence", "target"])
+
+
+def _dictionaries(words: DataFrame, n1: int, n0: int, least: float) -> tuple[bytes, bytes]:
+    """Words far more frequent in toxic texts than chance allows, strongest last, and ordinary ones.
+
+    Only the dictionaries' contents reach the driver.
     """
-    words = [set(windows(t)) for t in texts]
-    marked, plain = _marking_words(words, toxic, least)
-    contents = [(" " + " ".join(w) + " " * 16).encode() for w in (marked, plain)]  # no match starts in the last bytes
-    scorer = Scorer(CompressionModel(*contents, {}, 0.0, 0.0))
-    counts = (Counter(), Counter())
-    known: dict[str, tuple[int, int, int]] = {}
-    for ws, label in zip(words, toxic, strict=True):
-        counts[int(label)].update({known.get(w) or known.setdefault(w, scorer.saving(w)) for w in ws if w})
-    n1, n0 = toxic.sum() + 1.0, (1 - toxic).sum() + 1.0
-    evidence = {cell: math.log((n + 0.1) / n1) - math.log((counts[0][cell] + 0.1 + n0 / n1) / n0)
-                for cell, n in counts[1].items() if cell[2] > 0 and n > 1}
-    best = np.array([max([0.0, *(evidence.get(known[w], 0.0) for w in ws if w)]) for ws in words])
+    frequent = (F.col("toxic") >= 3) & (F.length("word") > 2)
+    spread = F.sqrt((F.col("toxic") + F.col("ordinary")) / (n1 + n0) * (1 / n1 + 1 / n0))
+    strength = (F.col("toxic") / n1 - F.col("ordinary") / n0) / spread
+    marked = (words.where(frequent).withColumn("strength", strength).where(F.col("strength") >= least)
+              .orderBy(F.desc("strength"), F.desc("word")).limit(DICTIONARY_WORDS).select("word").collect())
+    plain = (words.where(~frequent & (F.col("ordinary") > 0)).orderBy(F.desc("ordinary"), "word")
+             .limit(max(2 * len(marked), 50)).select("word").collect())
+    # No match starts in the last bytes of a dictionary.
+    return tuple((" " + " ".join(r[0] for r in reversed(rows)) + " " * 16).encode() for rows in (marked, plain))
+
+
+def _logistic_curve(best: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple[float, float]:
+    """Slope and offset fitted to ``n`` texts of each evidence and label by Newton steps."""
+    n1, n0 = (n * toxic).sum() + 1.0, (n * (1 - toxic)).sum() + 1.0
     slope, offset = 1.0, math.log(n1 / n0)
-    for _ in range(50):  # Newton steps for a one-dimensional logistic curve
+    x = np.stack([best, np.ones(len(best))])
+    for _ in range(50):
         p = 1 / (1 + np.exp(-(slope * best + offset)))
-        x = np.stack([best, np.ones(len(best))])
-        change = np.linalg.solve((x * (p * (1 - p))) @ x.T + 0.1 * np.eye(2), x @ (toxic - p) - 0.1 * np.array([slope - 1, 0]))
+        change = np.linalg.solve((x * (n * p * (1 - p))) @ x.T + 0.1 * np.eye(2),
+                                 x @ (n * (toxic - p)) - 0.1 * np.array([slope - 1, 0]))
         slope, offset = slope + change[0], offset + change[1]
-    return CompressionModel(*contents, evidence, float(slope), float(offset))
+    return float(slope), float(offset)
+
+
+def train(sample: DataFrame, least: float = 6.0) -> CompressionModel | None:
+    """Build both dictionaries from ``sample`` (``text``, ``target``) and calibrate them; None without both labels.
+
+    ``least`` is the strength, in standard deviations, from which a word
+    marks toxic texts; words that chance could have put there stay out, so
+    the same texts can serve for the calibration.  Spark counts words,
+    savings and evidence; the driver sees only those counts.
+    """
+    texts = dict(sample.groupBy("target").count().collect())
+    n1, n0 = texts.get(1, 0), texts.get(0, 0)
+    if not n1 or not n0:
+        return None
+    words = materialise(sample.mapInArrow(_words, "word string, target int").groupBy("word").agg(
+        F.sum("target").alias("toxic"), F.sum(1 - F.col("target")).alias("ordinary")), "words")
+    model = CompressionModel(*_dictionaries(words, n1, n0, least), {}, 0.0, 0.0)
+    cells = sample.select("text", "target").mapInArrow(
+        lambda it: _cells(it, model), "size int, compressed int, saving int, target int")
+    known = cells.where("saving > 0").groupBy("size", "compressed", "saving").agg(
+        F.sum("target"), F.sum(1 - F.col("target")))
+    model.evidence = {
+        (size, compressed, saving): math.log((toxic + 0.1) / (n1 + 1)) - math.log(
+            (ordinary + 0.1 + (n0 + 1) / (n1 + 1)) / (n0 + 1))
+        for size, compressed, saving, toxic, ordinary in known.collect() if toxic > 1}
+    found = sample.select("text", "target").mapInArrow(lambda it: _evidence(it, model), "evidence double, target int")
+    best, toxic, n = np.array(found.groupBy("evidence", "target").count().collect(), np.float64).T
+    model.slope, model.offset = _logistic_curve(best, toxic, n)
+    return model
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: CompressionModel) -> Iterator[pa.RecordBatch]:
@@ -147,10 +191,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, sample_row
     """
     prepare_session(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sample = (labelled_sample(docs, labels, "toxic", learn, sample_rows).where("text is not null")
-              .dropDuplicates(["text"]).orderBy(F.xxhash64("text")).select("text", "target").toArrow())
-    toxic = sample.column("target").to_numpy().astype(np.float64)
-    if not 0 < toxic.sum() < len(toxic):
+    sample = materialise(labelled_sample(docs, labels, "toxic", learn, sample_rows).where("text is not null")
+                         .dropDuplicates(["text"]), "toxic-sample")
+    model = train(sample)
+    if model is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    model = train(sample.column("text").to_pylist(), toxic)
     return docs.mapInArrow(lambda it: _score(it, model), "doc_id long, score double")
