@@ -19,7 +19,8 @@ from ledgerlens.operators import features
 from ledgerlens.operators import prepare as prep
 from ledgerlens.operators.isolation_forest import score_isolation_forest
 from ledgerlens.operators.silhouette import sampled_points, silhouette_scores
-from ledgerlens.plans import anomalies, dashboard, models, refunds, reports, retention, segments, sketches
+from ledgerlens.operators.velocity import velocity_features as velocity
+from ledgerlens.plans import anomalies, backtest, dashboard, models, refunds, related, reports, retention, segments, sketches
 from ledgerlens.sources import incremental
 from ledgerlens.sources.landing import land_feed
 from ledgerlens.streaming import anomaly_scoring, daily_revenue, zscore_alerts
@@ -343,6 +344,21 @@ def detect_anomalies(spark: SparkSession, source: str) -> DataFrame:
     return results
 
 
+def velocity_features(spark: SparkSession, source: str) -> DataFrame:
+    """Every transaction with what its customer did in the day and the 30 days before."""
+    return velocity(_txns(spark, source))
+
+
+def backtest_detector(spark: SparkSession, source: str) -> DataFrame:
+    """How well the anomaly detector does, month by month, on transactions it hasn't seen."""
+    return backtest.backtest_detector(_txns(spark, source))
+
+
+def related_products(spark: SparkSession, source: str) -> DataFrame:
+    """The ten products most often bought by the buyers of each product."""
+    return related.related_products(_txns(spark, source), read_table(spark, source, "products"), n=10)
+
+
 def anomaly_rate_over_time(spark: SparkSession, source: str) -> DataFrame:
     """Daily flagged share of completed transactions under the fitted Isolation Forest."""
     found = models.detect(_txns(spark, source))

@@ -35,7 +35,7 @@ from ledgerlens.sources.schemas import TRANSACTIONS
 Z = "_z"
 
 
-def _reliable(df: DataFrame, label: str = "stage") -> DataFrame:
+def reliable(df: DataFrame, label: str = "stage") -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared work folder and read it back.
 
     This cuts the lineage in one computation (an RDD checkpoint would
@@ -59,7 +59,7 @@ class Detection:
 def scaled_detector_features(txns: DataFrame) -> DataFrame:
     """Completed rows with raw features, descriptive columns and ``<feature>_z`` columns (checkpointed)."""
     feats = anomaly_features(txns, "product_id", "payment_method", "transaction_date").persist()
-    scaled = _reliable(standardize(feats, DETECTOR_FEATURES), "detector-features")
+    scaled = reliable(standardize(feats, DETECTOR_FEATURES), "detector-features")
     feats.unpersist()
     return scaled
 
@@ -74,7 +74,7 @@ def detect(txns: DataFrame, n_estimators: int = 200, max_samples: int = 256, see
            contamination: float = 0.03) -> Detection:
     scaled = scaled_detector_features(txns)
     model = fit_detector(scaled, n_estimators, max_samples, seed)
-    scored = _reliable(score_isolation_forest(scaled, model).drop(*[f"{c}{Z}" for c in DETECTOR_FEATURES]),
+    scored = reliable(score_isolation_forest(scaled, model).drop(*[f"{c}{Z}" for c in DETECTOR_FEATURES]),
                        "scored")
     return Detection(scaled, model, flag_anomalies(scored, contamination))
 
@@ -101,7 +101,7 @@ RFM_Z = [f"{c}{Z}" for c in RFM_FEATURES]
 def scaled_rfm_points(txns: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """RFM rows with their scaled ``<feature>_z`` columns (materialised in the work folder)."""
     rfm = rfm_features(txns, customers, products).persist()
-    scaled = _reliable(standardize(rfm, RFM_FEATURES), "rfm-features")
+    scaled = reliable(standardize(rfm, RFM_FEATURES), "rfm-features")
     rfm.unpersist()
     return scaled
 
@@ -130,7 +130,7 @@ def score_ks(labelled: DataFrame, ks: list[int], sample_fraction: float | None =
 def segment(txns: DataFrame, customers: DataFrame, products: DataFrame, ks=tuple(range(2, 8)),
             restarts: int = 10, seed: int = 42, silhouette_sample: float | None = None) -> Segmentation:
     points = scaled_rfm_points(txns, customers, products)
-    labelled = _reliable(label_with_models(points, fit_all_k(points, ks, restarts, seed)), "clustered")
+    labelled = reliable(label_with_models(points, fit_all_k(points, ks, restarts, seed)), "clustered")
     k_scores = score_ks(labelled, list(ks), silhouette_sample, seed)
     chosen = k_scores.where("chosen").first()["k"]
     clustered = labelled.withColumn("raw_cluster", F.col(f"_k{chosen}"))
