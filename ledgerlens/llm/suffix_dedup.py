@@ -31,7 +31,7 @@ from ledgerlens.llm.storage import prepare_session, raw_bytes
 from ledgerlens.llm.words import BASE, INVERSE, PIECE, mix, power_table
 
 GRAM = 16
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 16 << 20
 SORT_BYTES = 1 << 20  # context bytes sorted at once
 CROWDED = 1000  # shards; contexts of anchors seen in more are split into single windows
 LAST = 2**63 - 1
