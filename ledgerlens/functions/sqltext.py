@@ -9,7 +9,9 @@ half-away-from-zero rounding of quotients used by the Spark side.
 
 from __future__ import annotations
 
-WHITE_SPACE_SQL = "' ' || chr(9) || chr(10) || chr(13)"
+from ledgerlens.functions.status import WHITE_SPACE
+
+WHITE_SPACE_SQL = " || ".join(f"chr({ord(c)})" for c in WHITE_SPACE)
 
 
 def status_key_sql(col: str = "status") -> str:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 # The four statuses a payment can have, in their canonical spelling.
 CANONICAL_STATUSES = ("Completed", "Refunded", "Failed", "Pending")
 
-WHITE_SPACE = " \t\n\r"
+# Every character that counts as white space, no-break and other typographic spaces included.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def trim_space(col: Column) -> Column:
-    """Strip leading and trailing white space (space, tab, newline, return)."""
+    """Strip leading and trailing white space of any kind."""
     return F.trim(col, F.lit(WHITE_SPACE))
 
 

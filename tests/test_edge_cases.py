@@ -16,6 +16,8 @@ from ledgerlens.operators.features import standardize
 from ledgerlens.operators.orderstats import interpolated_quantile, kth_smallest
 from ledgerlens.operators.silhouette import silhouette_scores
 from ledgerlens.plans import anomalies, reports, segments
+from ledgerlens.plans.retention import clean_customers
+from ledgerlens.sources.schemas import CUSTOMERS
 from tests.fixtures import feed
 
 
@@ -151,3 +153,11 @@ def test_rounded_quotient_matches_decimal_arithmetic(spark):
     for n, d, g, p in zip(nums, dens, got, got_pct):
         assert g == float((n / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
         assert p == float((n * 100 / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+
+def test_country_spellings_differ_in_any_white_space(spark):
+    rows = [("C1", "France", None, None), ("C2", "France\x0b", None, None), ("C3", "\u00a0FRANCE\u2003", None, None),
+            ("C4", "\u3000", None, None), ("C5", "France", None, None)]
+    got = clean_customers(spark.createDataFrame(rows, CUSTOMERS))
+    assert {r["customer_id"]: r["country"] for r in got.collect()} == {
+        "C1": "France", "C2": "France", "C3": "France", "C4": None, "C5": "France"}

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import kmeans
 from ledgerlens.operators.isolation_forest import fit_isolation_forest, score_isolation_forest
 from ledgerlens.operators.joins import salted_join
 from ledgerlens.operators.kmeans import assign_clusters, kmeans_restarts
@@ -168,3 +170,29 @@ def test_bounded_broadcast_respects_its_limit(spark):
     joined = spark.range(100).join(bounded_broadcast(small, max_rows=50), "id")
     assert "ResolvedHint" not in big._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in joined._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_emptied_clusters_are_refilled(spark):
+    """With as many distinct points as clusters, or more, no cluster ends empty."""
+    rows = [(f"C{i}", float(x), 0.0) for i, x in enumerate([0] * 50 + [1] * 3 + [100] * 40 + [101] * 2 + [5000])]
+    df = spark.createDataFrame(rows, "customer_id string, x double, y double")
+    for k in (4, 5):
+        for seed in range(4):
+            fitted = kmeans_restarts(df, ["x", "y"], [k], restarts=1, seed=seed)
+            labelled = assign_clusters(df, ["x", "y"], fitted)
+            assert labelled.select(f"_k{k}").distinct().count() == k
+
+
+def test_a_cluster_without_points_moves_to_the_farthest_point(spark, monkeypatch):
+    """The second and third centroid start in the same place, so the third has no points at first."""
+    rows = [(f"C{i}", float(x)) for i, x in enumerate([0, 1, 2, 50, 51, 52, 90, 91])]
+    df = spark.createDataFrame(rows, "customer_id string, x double")
+    starts = iter([0.0, 50.0, 50.0])
+
+    def seed_at(cols, specs, centers_bc, seed, step):
+        place = next(starts)
+        return lambda batches: (pd.DataFrame({"model": [0], "key": [0.0], "point": [[place]]}) for _ in batches)
+
+    monkeypatch.setattr(kmeans, "_seed_step", seed_at)
+    fitted = kmeans_restarts(df, ["x"], [3], restarts=1)
+    assert sorted(fitted[3].centers.ravel().tolist()) == [1.0, 51.0, 90.5]
