@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{SPACE}]*(?:[A-Za-z]+(?=[{SPACE}.,;:!?])|[^{SPACE}]+)|[{SPACE}]+")
 WORD = re.compile(f"[{SPACE}][^{SPACE}]+")
+LETTERS = re.compile(" [A-Za-z]+")
 REMEMBERED = 250_000  # pieces in each of a worker's two memories
 LONGEST = 32  # characters of a remembered piece
 
@@ -47,8 +48,14 @@ class TokenEncoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(definition)
+        # The vocabulary writes a space as this letter.  Words of letters need no further splitting, so their merges
+        # are all there is to do.
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
         self.known, self.older = {}, {}
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         added = self.tokenizer.get_added_tokens_decoder()
@@ -57,8 +64,11 @@ class TokenEncoder:
         for token, i in self.tokenizer.get_vocab().items():
             self.sizes[i] = len(token.encode()) if i in added else len(token)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, f"<u{self.width}")
+    def _ids(self, text: str, letters: bool = False) -> np.ndarray:
+        """Ids of ``text``; with ``letters`` it holds only words of plain letters, each after one space."""
+        tokenizer = self.merges if letters else self.tokenizer
+        text = text.replace(" ", f" {self.space}") if letters else text
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, f"<u{self.width}")
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces: words after one white space all at once, anything else alone."""
@@ -67,14 +77,16 @@ class TokenEncoder:
         recalled = {p: self.older[p] for p in pieces if p in self.older}
         self.known.update(recalled)
         pieces = pieces.difference(recalled)
-        words = [p for p in pieces if WORD.fullmatch(p)]
-        if words:
-            ids = self._ids("".join(words))
+        plain = list(filter(LETTERS.fullmatch, pieces))
+        pieces = pieces.difference(plain)
+        other = list(filter(WORD.fullmatch, pieces))
+        for words in filter(None, (plain, other)):
+            ids = self._ids("".join(words), letters=words is plain)
             ends = np.cumsum([len(w.encode()) for w in words])
             cuts = (self.width * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)).tolist()
             data = ids.tobytes()
             self.known.update(zip(words, [data[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
-        for piece in pieces.difference(words):
+        for piece in pieces.difference(other):
             self.known[piece] = self._ids(piece).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
