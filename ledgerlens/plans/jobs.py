@@ -225,7 +225,7 @@ def detection_metrics(spark: SparkSession, source: str) -> DataFrame:
 def anomaly_results(spark: SparkSession, source: str) -> DataFrame:
     """The anomaly export on the stand-in score, published as headed CSV."""
     t = load_tables(spark, source)
-    results = anomalies.describe(anomalies.stand_in_flags(t.txns), t.products)
+    results = models.reliable(anomalies.describe(anomalies.stand_in_flags(t.txns), t.products), "anomaly-results")
     _export(spark, "anomaly_results", {"anomaly_results": results})
     return results
 
@@ -270,7 +270,7 @@ def label_segments(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, source: str) -> DataFrame:
     """The segment export on the stand-in clustering, written as headed CSV."""
-    out = _stand_in_segments(spark, source)
+    out = models.reliable(_stand_in_segments(spark, source), "customer-segments")
     _export(spark, "customer_segments", {"customer_segments": out})
     return out
 
@@ -340,6 +340,7 @@ def detect_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Score, flag and export every completed transaction; the metrics row is written beside it."""
     t = load_tables(spark, source)
     results, metrics = models.detect_anomalies(t.txns, t.products)
+    results = models.reliable(results, "anomaly-results")
     _export(spark, "detected_anomalies", {"anomaly_results": results, "detection_metrics": metrics})
     return results
 
@@ -407,16 +408,17 @@ def segment_customers(spark: SparkSession, source: str) -> DataFrame:
     """Segment buying customers; writes the export, the per-k silhouettes and the summary."""
     t = load_tables(spark, source)
     seg = models.segment(t.txns, t.customers, t.products)
-    _export(spark, "segmentation", {"customer_segments": seg.segments, "silhouette_by_k": seg.k_scores,
-                                    "segment_summary": segments.segment_summary(seg.segments)})
-    return seg.segments
+    out = models.reliable(seg.segments, "customer-segments")
+    _export(spark, "segmentation", {"customer_segments": out, "silhouette_by_k": seg.k_scores,
+                                    "segment_summary": segments.segment_summary(out)})
+    return out
 
 
 def dashboard_extract(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     found = models.detect(t.txns)
     seg = models.segment(t.txns, t.customers, t.products)
-    extract = models.dashboard_extract(found.flagged, seg.segments, t.products)
+    extract = models.reliable(models.dashboard_extract(found.flagged, seg.segments, t.products), "dashboard-extract")
     _export(spark, "dashboard_extract", {"dashboard_extract": extract})
     return extract
 

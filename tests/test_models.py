@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import kmeans
-from ledgerlens.operators.isolation_forest import fit_isolation_forest, score_isolation_forest
+from ledgerlens.operators.isolation_forest import fit_isolation_forest, load_forest, score_isolation_forest
 from ledgerlens.operators.joins import salted_join
 from ledgerlens.operators.kmeans import assign_clusters, kmeans_restarts
 from ledgerlens.operators.prepare import inject_value_spikes
@@ -196,3 +196,14 @@ def test_a_cluster_without_points_moves_to_the_farthest_point(spark, monkeypatch
     monkeypatch.setattr(kmeans, "_seed_step", seed_at)
     fitted = kmeans_restarts(df, ["x"], [3], restarts=1)
     assert sorted(fitted[3].centers.ravel().tolist()) == [1.0, 51.0, 90.5]
+
+
+def test_a_stored_forest_gives_the_same_scores(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    rows = [(f"T{i}", *map(float, rng.normal(size=3)), 1.0) for i in range(600)]
+    df = spark.createDataFrame(rows, "transaction_id string, a double, b double, c double, same double")
+    fitted = fit_isolation_forest(df, ["c", "a", "same", "b"], n_estimators=25, max_samples=64)
+    fitted.nodes_frame(spark).repartition(3).write.parquet(str(tmp_path / "forest"))
+    loaded = load_forest(spark.read.parquet(str(tmp_path / "forest")), ["c", "a", "same", "b"], sample_size=64)
+    x = rng.normal(size=(500, 4))
+    assert np.array_equal(loaded.score_array(x), fitted.score_array(x))
