@@ -176,8 +176,7 @@ def train(texts: list[str], rounds: int = 60) -> SpanField | None:
                 last = end
         text = "".join([*pieces, text[last:]])
         for run in regions(text):
-            if len(run) > 40:
-                continue
+            run = run[:40]
             labels, covered = {}, set()
             for start, end, kind in truth:
                 inside = [k for k, (s, e) in enumerate(run) if s >= start and e <= end]
@@ -254,7 +253,8 @@ def find_personal_data(docs: DataFrame, sample_rows: int = 400, carry: str | Non
     (email, ip, card or phone) and ``rule`` (found by a rule, not by the
     field).  They are in order of start, then kind.  The field is fitted on
     ``sample_rows`` texts that look like they hold personal data, the first by
-    a hash of the text; if the rules find nothing in them, it adds nothing.
+    a hash of the text, and on stretches of a quarter as many other texts with
+    digits; if the rules find nothing in them, it adds nothing.
     Long texts are learnt from in stretches around what the rules find.
 
     ``carry`` names one more column to pass through.  A null or empty text
@@ -268,8 +268,11 @@ def find_personal_data(docs: DataFrame, sample_rows: int = 400, carry: str | Non
     size, texts = F.length("text"), docs.select("text")
     known = texts.where((size < LONG_TEXT) & hinted).unionAll(
         texts.where((size >= LONG_TEXT) & hinted).mapInArrow(_stretches, "text string"))
-    sample = known.orderBy(F.xxhash64("text"), "text").limit(sample_rows).toArrow()
-    field = train(sample.column("text").to_pylist())
+    ordinary = texts.where(~hinted & F.col("text").rlike("[0-9@]")).select(
+        F.regexp_extract("text", r"(?s)[0-9@].{0,800}", 0).alias("text"))
+    learnt = [part.orderBy(F.xxhash64("text"), "text").limit(rows).toArrow().column("text").to_pylist()
+              for part, rows in ((known, sample_rows), (ordinary, sample_rows // 4))]
+    field = train([text for part in learnt for text in part])
     spans = ArrayType(StructType.fromDDL("start int, kind string, end int, rule boolean"))
     return docs.mapInArrow(lambda it: _scan(it, field), StructType([*docs.schema.fields, StructField("spans", spans)]))
 
