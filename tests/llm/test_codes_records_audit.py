@@ -10,7 +10,6 @@ from itertools import permutations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.llm import filter_audit, records, tokens, vector_codes
 from ledgerlens.llm.tokens import TokenEncoder
