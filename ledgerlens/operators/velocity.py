@@ -19,7 +19,8 @@ from ledgerlens.functions.status import is_status
 
 HOUR = 3_600_000_000  # microseconds
 DAY, MONTH = 24 * HOUR, 720 * HOUR
-NOW, DAY_AGO, MONTH_AGO, EARLIER_CELLS = 3, 2, 1, 0  # kinds of points on a customer's time line, in order within an instant
+# Kinds of points on a customer's time line, in their order within an instant.
+EARLIER_CELLS, MONTH_AGO, DAY_AGO, NOW = range(4)
 TOTALS = {"n": F.sum, "failed": F.sum, "amount": F.sum, "amounts": F.sum, "last": F.max}
 
 
