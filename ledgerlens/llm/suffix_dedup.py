@@ -9,6 +9,8 @@ move each text many times over, so the work is narrowed in steps:
    run of neighbouring windows.
 2. Only anchors seen in at least two documents matter.  Their runs of
    windows travel as one short context each, once per shard of documents.
+   Documents are sharded by content, so copies mostly share a shard and send
+   their contexts together.
 3. All suffixes of the contexts are ordered deep-shallow: a multikey sort to
    a shallow depth, then blind tries for groups with longer common prefixes.
    Equal windows end up side by side, which gives the smallest document of
@@ -27,14 +29,16 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import prepare_session, raw_bytes
+from ledgerlens.llm.storage import BROADCAST_IDS, materialise, prepare_session, raw_bytes
 from ledgerlens.llm.words import BASE, INVERSE, PIECE, mix, power_table
 
 GRAM = 16
 SHARD_BYTES = 4 << 20
+ROW_BYTES = 64  # what a row weighs besides its text, so that empty texts are dealt over shards too
 SORT_BYTES = 1 << 20  # context bytes sorted at once
 CROWDED = 1000  # shards; contexts of anchors seen in more are split into single windows
 LAST = 2**63 - 1
+ANCHOR_BITS = np.uint64(2**48 - 1)  # shorter anchors shuffle less; a chance match only sends a context in vain
 SHALLOW = 16
 _CODES = np.random.default_rng(50).integers(1, 2**64, 256, dtype=np.uint64)
 
@@ -64,7 +68,7 @@ def runs_of_windows(text: bytes, length: int) -> Iterator[tuple[bytes, int, np.n
             low = np.minimum(low[:reach - wide], low[wide - reach:])
         anchor = (low & np.uint64(2**20 - 1)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-        yield piece, offset, sums, first, np.append(first[1:], len(anchor)), grams[anchor[first]]
+        yield piece, offset, sums, first, np.append(first[1:], len(anchor)), grams[anchor[first]] & ANCHOR_BITS
 
 
 def _ids(table: pa.Table) -> list[int]:
@@ -109,23 +113,22 @@ def _contexts(table: pa.Table, shared: pa.Table, length: int) -> pa.Table:
                     step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
                     first, split, anchors = first[row] + step, split[row], anchors[row]
                     end = np.where(split, first + 1, end[row])
-                names = _hashes(sums, first, end + length - 1)
-                anchors = np.where(split, names, anchors)
-                for a, b, key, name, alone in zip(
-                        first.tolist(), (end + length - 1).tolist(), anchors.view(np.int64).tolist(),
-                        names.view(np.int64).tolist(), split.tolist(), strict=True):
-                    known = seen.setdefault(piece[a:b], [key, name, alone, doc, doc])
-                    if doc < known[3]:
+                if split.any():
+                    anchors = np.where(split, _hashes(sums, first, end + length - 1), anchors)
+                for a, b, key, alone in zip(first.tolist(), (end + length - 1).tolist(),
+                                            anchors.view(np.int64).tolist(), split.tolist(), strict=True):
+                    known = seen.setdefault(piece[a:b], [key, alone, doc, doc])
+                    if doc < known[2]:
+                        known[2] = doc
+                    elif doc > known[3]:
                         known[3] = doc
-                    elif doc > known[4]:
-                        known[4] = doc
-    columns = list(zip(*seen.values(), strict=True)) or [[]] * 5
+    columns = list(zip(*seen.values(), strict=True)) or [[]] * 4
     shard = [table.column("shard")[0].as_py()] * len(seen) if seen else []
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(
         [list(seen), shard, *columns], CONTEXT_SCHEMA, strict=True)], schema=CONTEXT_SCHEMA)
 
 
-CONTEXT_SCHEMA = pa.schema([("context", pa.binary()), ("shard", pa.int32()), ("key", pa.int64()), ("name", pa.int64()),
+CONTEXT_SCHEMA = pa.schema([("context", pa.binary()), ("shard", pa.int32()), ("key", pa.int64()),
                             ("split", pa.bool_()), ("low", pa.int64()), ("high", pa.int64())])
 
 
@@ -194,7 +197,8 @@ def _owners(rows: pa.Table, length: int) -> pa.Table:
     of = np.repeat(np.arange(len(contexts)), windows)
     inside = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
     starts = (np.cumsum(sizes) - sizes)[of] + inside
-    ranks = deep_shallow_ranks(np.frombuffer(b"".join(contexts), np.uint8), starts, length)
+    data = np.frombuffer(b"".join(contexts), np.uint8)
+    ranks = deep_shallow_ranks(data, starts, length)
     order = np.argsort(ranks, kind="stable")
     first = np.flatnonzero(np.append(True, ranks[order][1:] != ranks[order][:-1]))
     owner = np.empty(len(of), np.int64)
@@ -208,7 +212,10 @@ def _owners(rows: pa.Table, length: int) -> pa.Table:
     run = runs[which[row]] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     use = owner[begin[run]] < rows.column("high").to_numpy()[row]
     row, run = row[use], run[use]
-    return pa.table({"shard": rows.column("shard").take(row), "name": rows.column("name").take(row),
+    begins = np.cumsum(sizes) - sizes
+    place = np.arange(len(data)) - np.repeat(begins, sizes)
+    names = mix(np.add.reduceat(_CODES[data] * power_table(BASE)[place], begins)).view(np.int64)
+    return pa.table({"shard": rows.column("shard").take(row), "name": names[which[row]],
                      "split": rows.column("split").take(row), "first": inside[begin[run]].astype(np.int32),
                      "until": (inside[end[run] - 1] + 1).astype(np.int32), "owner": owner[begin[run]]})
 
@@ -275,6 +282,25 @@ RESULT_SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_
                            ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())])
 
 
+def _sharded(docs: DataFrame) -> DataFrame:
+    """Add ``shard``: texts with the same smallest hash of two neighbouring words, as copies have, stay together.
+
+    A group of texts larger than a shard is dealt over as many shards as it fills.
+    """
+    weight = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)
+    size = docs.agg(weight).first()[0] or 0
+    words = F.split("text", " ")
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
+    docs = docs.withColumn("alike", F.coalesce(F.array_min(pairs), F.lit(0)))
+    large = materialise(docs.groupBy("alike").agg(F.ceil(weight / SHARD_BYTES).alias("parts"))
+                        .where("parts > 1"), "large_groups")
+    if large.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        large = F.broadcast(large)
+    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
+    shard = F.pmod(F.xxhash64("alike", part), F.lit(1 + size // SHARD_BYTES)).cast("int")
+    return docs.join(large, "alike", "left").select("doc_id", "text", shard.alias("shard"))
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 50, with_text: bool = True) -> DataFrame:
     """Drop every byte that a ``length``-byte string of an earlier document covers.
 
@@ -292,9 +318,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, with_text: bool
         raise ValueError("passages must have at least 32 bytes")
     prepare_session(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    docs = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // SHARD_BYTES)).cast("int"))
-    shards = docs.groupBy("shard")
+    shards = _sharded(docs).groupBy("shard")
 
     every = Window.partitionBy("anchor")
     shared = (shards.applyInArrow(lambda t: _anchors(t, length), "anchor long, place int")
@@ -303,7 +327,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, with_text: bool
               .select("anchor", F.shiftright("place", 1).alias("shard"), (F.col("n") > CROWDED).alias("crowded")))
     contexts = shards.cogroup(shared.groupBy("shard")).applyInArrow(
         lambda t, w: _contexts(t, w, length),
-        "context binary, shard int, key long, name long, split boolean, low long, high long")
+        "context binary, shard int, key long, split boolean, low long, high long")
     answers = contexts.repartition("key").sortWithinPartitions("key").mapInArrow(
         lambda it: _sorted_owners(it, length),
         "shard int, name long, split boolean, first int, until int, owner long")

@@ -122,6 +122,17 @@ def test_repeated_passages_equal_brute_force(spark, copies):
     assert sorted((*r[:5], bytes(r[5])) for r in found) == sorted(expected)
 
 
+def test_large_groups_of_copies_are_dealt_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 20_000)
+    rows = [(i, f"the same notice in every document {'x y z ' * 20}") for i in range(600)]
+    rows += [(1000 + i, None if i % 2 else "") for i in range(900)]
+    sharded = suffix_dedup._sharded(spark.createDataFrame(rows, "doc_id long, text string"))
+    sizes = [r["count"] for r in sharded.groupBy("shard").count().collect()]
+    assert sum(sizes) == 1500 and max(sizes) < 800
+    found = suffix_dedup.remove_repeated_passages(sharded.drop("shard"), with_text=False)
+    assert found.where("n_removed < n_bytes").select("doc_id").collect() == [(0,)]
+
+
 def test_deep_shallow_ranks_order_suffixes():
     rng = np.random.default_rng(3)
     data = rng.integers(97, 99, 3000).astype(np.uint8)
