@@ -20,7 +20,8 @@ from ledgerlens.operators import prepare as prep
 from ledgerlens.operators.isolation_forest import score_isolation_forest
 from ledgerlens.operators.silhouette import sampled_points, silhouette_scores
 from ledgerlens.operators.velocity import velocity_features as velocity
-from ledgerlens.plans import anomalies, backtest, dashboard, models, refunds, related, reports, retention, segments, sketches
+from ledgerlens.plans import (
+    accounts, anomalies, backtest, dashboard, models, recovery, refunds, related, reports, retention, segments, sketches)
 from ledgerlens.sources import incremental
 from ledgerlens.sources.landing import land_feed
 from ledgerlens.streaming import anomaly_scoring, daily_revenue, zscore_alerts
@@ -476,6 +477,28 @@ def refund_latency(spark: SparkSession, source: str) -> DataFrame:
     return refunds.refund_latency(read_table(spark, source, "refunds"), t.txns, t.products)
 
 
+def reconcile_refunds(spark: SparkSession, source: str) -> DataFrame:
+    """Purchases and refunds that don't agree, each with its first issue."""
+    return refunds.reconcile_refunds(_txns(spark, source), read_table(spark, source, "refunds"))
+
+
+def failed_payment_recovery(spark: SparkSession, source: str) -> DataFrame:
+    """Failed payments made good within a week, per payment method."""
+    return recovery.failed_payment_recovery(_txns(spark, source))
+
+
+def customer_history(spark: SparkSession, source: str) -> DataFrame:
+    """Publish the history of account types and tiers as a table and read it back."""
+    history = accounts.customer_history(read_table(spark, source, "account_changes"))
+    path = publish(spark, published_root(spark, "customer_history"), lambda folder: write_parquet(history, folder))
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def purchase_account_state(spark: SparkSession, source: str) -> DataFrame:
+    """Every transaction with its customer's account type and tier on that day."""
+    return accounts.purchase_account_state(_txns(spark, source), read_table(spark, source, "account_changes"))
+
+
 # ------------------------------------------------------------ sketches, loads and streams
 
 def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:

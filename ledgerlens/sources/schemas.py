@@ -45,6 +45,15 @@ REFUNDS = _schema(
     ("ingested_at", TimestampType()),
 )
 
+ACCOUNT_CHANGES = _schema(
+    ("change_id", LongType()),
+    ("customer_id", StringType()),
+    ("effective_date", DateType()),
+    ("account_type", StringType()),
+    ("customer_tier", StringType()),
+    ("ingested_at", TimestampType()),
+)
+
 # The analysis table: one row per transaction, canonical status, product
 # columns attached and calendar columns derived.
 TRANSACTIONS = _schema(
@@ -70,5 +79,6 @@ TABLE_SCHEMAS = {
     "customers": CUSTOMERS,
     "products": PRODUCTS,
     "refunds": REFUNDS,
+    "account_changes": ACCOUNT_CHANGES,
     "transactions": TRANSACTIONS,
 }
