@@ -21,7 +21,8 @@ from ledgerlens.operators.isolation_forest import score_isolation_forest
 from ledgerlens.operators.silhouette import sampled_points, silhouette_scores
 from ledgerlens.operators.velocity import velocity_features as velocity
 from ledgerlens.plans import (
-    accounts, anomalies, backtest, dashboard, models, recovery, refunds, related, reports, retention, segments, sketches)
+    accounts, anomalies, backtest, dashboard, linked, models, recovery, refunds, related, reports, retention, segments,
+    sketches)
 from ledgerlens.sources import incremental
 from ledgerlens.sources.landing import land_feed
 from ledgerlens.streaming import anomaly_scoring, daily_revenue, zscore_alerts
@@ -499,6 +500,11 @@ def purchase_account_state(spark: SparkSession, source: str) -> DataFrame:
     return accounts.purchase_account_state(_txns(spark, source), read_table(spark, source, "account_changes"))
 
 
+def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of accounts that share payment cards, to be reviewed as one case."""
+    return linked.linked_accounts(read_table(spark, source, "saved_cards"), _txns(spark, source))
+
+
 # ------------------------------------------------------------ sketches, loads and streams
 
 def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:

@@ -54,6 +54,13 @@ ACCOUNT_CHANGES = _schema(
     ("ingested_at", TimestampType()),
 )
 
+SAVED_CARDS = _schema(
+    ("saved_card_id", LongType()),
+    ("customer_id", StringType()),
+    ("card_token", LongType()),
+    ("saved_at", TimestampType()),
+)
+
 # The analysis table: one row per transaction, canonical status, product
 # columns attached and calendar columns derived.
 TRANSACTIONS = _schema(
@@ -80,5 +87,6 @@ TABLE_SCHEMAS = {
     "products": PRODUCTS,
     "refunds": REFUNDS,
     "account_changes": ACCOUNT_CHANGES,
+    "saved_cards": SAVED_CARDS,
     "transactions": TRANSACTIONS,
 }

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from ledgerlens.session import RECOMMENDED_CONF
 
-TABLES = ("payment_txns", "customers", "products", "refunds", "account_changes")
+TABLES = ("payment_txns", "customers", "products", "refunds", "account_changes", "saved_cards")
 
 
 def data_dir() -> str:

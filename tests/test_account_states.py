@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ledgerlens.plans import accounts, recovery, refunds
-from ledgerlens.sources.schemas import ACCOUNT_CHANGES, REFUNDS
+from ledgerlens.plans import accounts, linked, recovery, refunds
+from ledgerlens.sources.schemas import ACCOUNT_CHANGES, REFUNDS, SAVED_CARDS
 from tests.fixtures import feed
 
 NOON = dt.datetime(2024, 3, 1, 12, 0)
@@ -74,3 +74,13 @@ def test_recovery_within_a_week_by_the_same_or_another_method(spark):
     result = recovery.failed_payment_recovery(txns)
     assert found(result, "payment_method", "failed_count", "recovered_count", "switched_count", "lost_amount") == [
         ("Card", 3, 1, 0, 20.0), (None, 2, 2, 1, 0.0)]
+
+
+def test_accounts_are_linked_along_chains_of_cards(spark):
+    chain = [(f"C{i:02d}", card) for i in range(20) for card in (i, i + 1)]  # each account shares a card with the next
+    saved = [*chain, ("C05", 5), ("D1", 100), ("D2", None), ("D3", None), (None, 100), ("E1", 200), ("E2", 200)]
+    cards = spark.createDataFrame([(i, *row, NOON) for i, row in enumerate(saved)], SAVED_CARDS)
+    txns = feed(spark, [purchase(1, "C03"), purchase(1, "C03"), purchase(2, "C19", status="failed "), purchase(3, "D1")])
+    rows = found(linked.linked_accounts(cards, txns), "*")
+    assert rows == [*((f"C{i:02d}", "C00", 20, 19, 2, 1, 10.0) for i in range(20)),
+                    ("E1", "E1", 2, 1, 0, 0, 0.0), ("E2", "E1", 2, 1, 0, 0, 0.0)]
