@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
-    block_join, chosen_path, components, cover_tree, decontaminate, language, licenses, packing, pii, quality, suffix_dedup, toxicity)
+    block_join, chosen_path, cover_tree, decontaminate, language, licenses, packing, pii, quality, suffix_dedup, toxicity)
+from ledgerlens.operators import components
 
 # Extra columns whose names clash with what operators compute.
 SCHEMA = "doc_id long, text string, lang string, score string, spans string, id string"
