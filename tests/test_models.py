@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import kmeans
-from ledgerlens.operators.isolation_forest import fit_isolation_forest, load_forest, score_isolation_forest
+from ledgerlens.operators.features import anomaly_features
+from ledgerlens.operators.isolation_forest import (
+    fit_isolation_forest, forest_of, load_forest, score_isolation_forest)
 from ledgerlens.operators.joins import salted_join
 from ledgerlens.operators.kmeans import assign_clusters, kmeans_restarts
 from ledgerlens.operators.prepare import inject_value_spikes
-from ledgerlens.operators.silhouette import silhouette_scores
+from ledgerlens.operators.silhouette import block_count, silhouette_scores
 from ledgerlens.plans import anomalies, models
 from ledgerlens.sources.tables import load_tables
 
@@ -50,6 +52,24 @@ def test_forest_tree_depth_and_sample_size(points):
     assert max(model.node_counts) <= 2 ** 9 - 1
 
 
+def test_forest_paths_equal_walking_each_tree():
+    x = np.random.default_rng(8).normal(size=(300, 3))
+    forest = forest_of(x[:200], ["a", "b", "c"], n_estimators=5, max_samples=64, seed=1)
+
+    def walk(t, row):
+        node = 0
+        while (f := forest.feature[t, node]) >= 0:
+            node = (forest.left if row[f] <= forest.threshold[t, node] else forest.right)[t, node]
+        return forest.value[t, node]
+
+    assert forest.path_lengths(x).tolist() == pytest.approx([sum(walk(t, row) for t in range(5)) / 5 for row in x])
+
+
+def test_features_are_found_without_a_shuffle_by_transaction(spark, tiny, capsys):
+    anomaly_features(load_tables(spark, tiny).txns).explain()
+    assert "hashpartitioning(transaction_id" not in capsys.readouterr().out
+
+
 def test_detection_on_feed_flags_three_percent_and_catches_spikes(spark, sf001):
     t = load_tables(spark, sf001)
     found = models.detect(t.txns, n_estimators=100)
@@ -113,6 +133,26 @@ def test_silhouette_matches_brute_force(spark):
         assert got[name] == pytest.approx(float(np.mean(s)), abs=1e-9)
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_silhouette_over_several_tiles_and_uneven_clusters(spark, blocks):
+    rng = np.random.default_rng(4)
+    x, label = rng.normal(size=(900, 2)), np.minimum(rng.geometric(0.5, 900), 6)
+    df = spark.createDataFrame([(f"P{i}", *map(float, x[i]), int(label[i])) for i in range(900)],
+                               "id string, f0 double, f1 double, l0 long")
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    means = np.array([d[:, label == c].sum(1) / (label == c).sum() for c in np.unique(label)]).T
+    own, size = label - 1, np.bincount(label)[label]
+    a = means[np.arange(900), own] * size / (size - 1)
+    means[np.arange(900), own] = np.inf
+    b = means.min(1)
+    got = silhouette_scores(df, "id", ["f0", "f1"], ["l0"], blocks=blocks).first()
+    assert got["n_points"] == 900 and got["silhouette"] == pytest.approx(((b - a) / np.maximum(a, b)).mean())
+
+
+def test_silhouette_sends_each_point_equally_often_however_many_there_are():
+    assert block_count(4_000_000, cores=12) == block_count(100_000, cores=12) <= 12
+
+
 def test_injection_is_exact_and_partition_independent(spark):
     rows = [(f"T{i:06d}", 2, 10.0) for i in range(5000)]
     df = spark.createDataFrame(rows, "transaction_id string, quantity long, total_amount double")
