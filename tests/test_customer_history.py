@@ -65,6 +65,22 @@ def test_velocity_equals_comparing_all_pairs(spark, cell):
         assert got[key] == pytest.approx(values), key
 
 
+@pytest.mark.parametrize("cell", [velocity.HOUR, 17 * velocity.HOUR, 10**15])
+def test_velocity_is_the_same_for_busy_customers(spark, cell):
+    rows = velocity_rows()
+    got = {r[0]: tuple(r[3:]) for r in velocity.velocity_features(feed(spark, rows), cell, busy=["C1", "C9"]).collect()}
+    want = activity(rows)
+    assert got.keys() == want.keys()
+    for key, values in want.items():
+        assert got[key] == pytest.approx(values), key
+
+
+def test_an_ordinary_customer_is_brought_together_once(spark, capsys):
+    rows = feed(spark, velocity_rows()).select("transaction_id", "customer_id", "ingested_at", "status", "total_amount")
+    velocity._together(rows).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_one_busy_customer_is_spread_over_cells(spark):
     rows = [arrival(i, "C1", START + dt.timedelta(minutes=7 * i)) for i in range(2000)]
     instants = (feed(spark, rows).groupBy("customer_id", F.unix_micros("ingested_at").alias("at"))
