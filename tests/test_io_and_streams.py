@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from ledgerlens.plans import dashboard
-from ledgerlens.sources import sinks
+from ledgerlens.sources import incremental, sinks
 from ledgerlens.sources.incremental import DAY_SECONDS, incremental_load, load_window, read_loaded
 from ledgerlens.sources.landing import land_feed
 from ledgerlens.sources.schemas import PRODUCTS
@@ -66,6 +66,11 @@ def test_incremental_load_resumes_and_replays(spark, tmp_path):
     assert same_bag(rows_of(read_loaded(spark, target)), rows_of(txns.distinct()))
 
 
+def test_incremental_load_of_windows_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "BROADCAST_ROW_LIMIT", 0)
+    test_incremental_load_resumes_and_replays(spark, tmp_path)
+
+
 def test_incremental_load_finds_rows_that_join_a_loaded_window(spark, tmp_path):
     txns = feed(spark, _feed_rows())
     target = str(tmp_path / "keyed")
