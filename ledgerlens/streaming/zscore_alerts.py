@@ -114,12 +114,15 @@ def run_zscore_alerts(spark: SparkSession, landing: str, output: str, checkpoint
         return tuple(spark.read.schema(TOTALS_SCHEMA).parquet(earlier[max(earlier)]).first())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        alerts, totals, ranged = running_alerts(candidates_of(batch), previous_stats(batch_id), threshold, min_history)
+        batch = batch.persist()  # ordering reads the batch twice, and each reading would look up all its ids again
+        alerts, totals, ranged = running_alerts(batch, previous_stats(batch_id), threshold, min_history)
         attempts.write_attempt(spark, alerts, alerts_root, batch_id)
         attempts.write_attempt(spark, spark.createDataFrame([totals], TOTALS_SCHEMA), stats_root, batch_id)
         ranged.unpersist()
+        batch.unpersist()
 
-    query = (unique_arrivals(read_feed_stream(spark, landing))
+    # Copies are alike, so only candidates need to be told apart and remembered.
+    query = (unique_arrivals(candidates_of(read_feed_stream(spark, landing)))
              .writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
