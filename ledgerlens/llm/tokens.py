@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 from pyspark import Broadcast
@@ -19,9 +20,10 @@ from pyspark.sql import SparkSession
 
 # The characters with the Unicode property White_Space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECES = re.compile(f"[{SPACE}]*(?:[A-Za-z]+(?=[{SPACE}.,;:!?])|[^{SPACE}]+)|[{SPACE}]+")
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"  # letters that no normal form changes
+PIECES = re.compile(f"[{SPACE}]*(?:[{LATIN}]+(?=[{SPACE}.,;:!?*$#%&|])|[^{SPACE}]+)|[{SPACE}]+")
 WORD = re.compile(f"[{SPACE}][^{SPACE}]+")
-LETTERS = re.compile(" [A-Za-z]+")
+LETTERS = re.compile(f" [{LATIN}]+")
 REMEMBERED = 250_000  # pieces in each of a worker's two memories
 LONGEST = 32  # characters of a remembered piece
 
@@ -56,6 +58,10 @@ class TokenEncoder:
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ")[0][0]
         self.merges = Tokenizer(self.tokenizer.model)
         self.merges.pre_tokenizer = WhitespaceSplit()
+        # The vocabulary writes bytes that cannot be printed as letters from U+0100 on, in their order.  These are the
+        # ones in words of letters.
+        hidden = [*range(0x21), *range(0x7f, 0xa1), 0xad]
+        self.written = [(" ", f" {self.space}"), *((chr(b), chr(0x100 + i)) for i, b in enumerate(hidden) if b > 0x7f)]
         self.known, self.older = {}, {}
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         added = self.tokenizer.get_added_tokens_decoder()
@@ -67,14 +73,15 @@ class TokenEncoder:
     def _ids(self, text: str, letters: bool = False) -> np.ndarray:
         """Ids of ``text``; with ``letters`` it holds only words of plain letters, each after one space."""
         tokenizer = self.merges if letters else self.tokenizer
-        text = text.replace(" ", f" {self.space}") if letters else text
+        if letters:
+            text = text.encode().decode("latin-1")
+            for byte, letter in self.written:
+                text = text.replace(byte, letter)
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, f"<u{self.width}")
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces: words after one white space all at once, anything else alone."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        recalled = {p: self.older[p] for p in pieces if p in self.older}
+        recalled = {p: self.older[p] for p in filter(self.older.__contains__, pieces)}
         self.known.update(recalled)
         pieces = pieces.difference(recalled)
         plain = list(filter(LETTERS.fullmatch, pieces))
@@ -82,7 +89,7 @@ class TokenEncoder:
         other = list(filter(WORD.fullmatch, pieces))
         for words in filter(None, (plain, other)):
             ids = self._ids("".join(words), letters=words is plain)
-            ends = np.cumsum([len(w.encode()) for w in words])
+            ends = np.cumsum(list(map(len, map(str.encode, words))))
             cuts = (self.width * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)).tolist()
             data = ids.tobytes()
             self.known.update(zip(words, [data[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
@@ -91,16 +98,15 @@ class TokenEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text, ``width`` bytes each; a null text has none."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
         cut = [PIECES.findall(text or "") for text in texts]
-        found = [list(map(self.known.get, pieces)) for pieces in cut]
-        gaps = [(pieces, ids, [at for at, i in enumerate(ids) if i is None])
-                for pieces, ids in zip(cut, found, strict=True) if None in ids]
-        fresh = {pieces[at] for pieces, _, places in gaps for at in places}
+        fresh = set()
+        for pieces in cut:
+            fresh.update(filterfalse(self.known.__contains__, pieces))
         self._learn(fresh)
-        for pieces, ids, places in gaps:
-            for at in places:
-                ids[at] = self.known[pieces[at]]
+        ids = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
         for piece in fresh:
             if len(piece) > LONGEST:
                 del self.known[piece]
-        return list(map(b"".join, found))
+        return ids

@@ -98,6 +98,15 @@ def test_pieces_give_the_ids_of_whole_texts(vocabulary):
     assert encoder.encode(texts) == [np.array(p.ids, "<u2").tobytes() for p in plain]
 
 
+def test_words_of_latin_letters_are_remembered_without_their_marks(vocabulary):
+    letters = [chr(i) for i in range(0xc0, 0x250)]
+    texts = [f"x {a}{b}n. \n{b}{a}*** {a}, {a}|{b}" for a, b in zip(letters, reversed(letters), strict=True)] + [" été! été."]
+    encoder = TokenEncoder(vocabulary)
+    plain = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(texts) == [np.array(p.ids, "<u2").tobytes() for p in plain]
+    assert " été" in encoder.known and " été!" not in encoder.known
+
+
 def test_very_long_runs_are_encoded(vocabulary):
     encoder = TokenEncoder(vocabulary)
     spaces, letters = encoder.encode([" " * 1_000_000 + "x", "a" * 1_000_000])
