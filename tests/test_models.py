@@ -70,6 +70,12 @@ def test_features_are_found_without_a_shuffle_by_transaction(spark, tiny, capsys
     assert "hashpartitioning(transaction_id" not in capsys.readouterr().out
 
 
+def test_anomaly_map_moves_only_the_columns_it_needs(spark, tiny):
+    flagged = anomalies.stand_in_flags(load_tables(spark, tiny).txns)
+    assert not {"product_id", "payment_method", "transaction_date"} & set(flagged.columns)
+    assert anomalies.anomaly_map(flagged).count() == flagged.count() > 0
+
+
 def test_detection_on_feed_flags_three_percent_and_catches_spikes(spark, sf001):
     t = load_tables(spark, sf001)
     found = models.detect(t.txns, n_estimators=100)
