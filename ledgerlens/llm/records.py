@@ -77,7 +77,7 @@ def _encode(batches: Iterator[pa.RecordBatch], definition: str, end: int) -> Ite
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS):
             some = batch.slice(start, ROWS)
-            ids = encoder.encode(some.column("text").to_pylist())
+            ids = encoder.encode(some.column("text"))
             records = [frame(pack_payload(doc, i + closing, encoder.width)) for doc, i in
                        zip(some.column("doc_id").to_pylist(), ids, strict=True)]
             yield pa.record_batch([pa.array(records, pa.binary())], ["record"])

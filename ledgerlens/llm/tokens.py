@@ -1,9 +1,10 @@
 r"""Token ids of whole texts with a published byte-level vocabulary, as packed little-endian numbers.
 
 The vocabulary never joins a character with white space after it, nor a letter
-with a punctuation mark, so a text may be cut there without changing its ids.  Every distinct piece is encoded
-once by the tokenizers library and remembered: real text repeats its words.
-New pieces of many texts go through the library together, and the known byte
+with a punctuation mark, so a text may be cut there without changing its ids.
+The cuts of many texts are found on their bytes at once.  Every distinct piece
+is encoded once by the tokenizers library and remembered: real text repeats its
+words.  New pieces of many texts go through the library together, and the known byte
 length of each token says where one piece ends and the next begins.
 """
 
@@ -15,19 +16,62 @@ from functools import lru_cache
 from itertools import filterfalse
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 # The characters with the Unicode property White_Space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"  # letters that no normal form changes
-PIECES = re.compile(f"[{SPACE}]*(?:[{LATIN}]+(?=[{SPACE}.,;:!?*$#%&|])|[^{SPACE}]+)|[{SPACE}]+")
+MARKS = ".,;:!?*$#%&|"  # a word of letters ends before one of these
 WORD = re.compile(f"[{SPACE}][^{SPACE}]+")
 LETTERS = re.compile(f" [{LATIN}]+")
 REMEMBERED = 250_000  # pieces in each of a worker's two memories
 LONGEST = 32  # characters of a remembered piece
 
 
+def _table(characters: str, size: int) -> np.ndarray:
+    """For every number that ``size`` bytes can make, whether they are one of the ``characters``."""
+    table = np.zeros(256 ** size, bool)
+    found = (c.encode() for c in map(chr, range(0x3001)) if re.match(f"[{characters}]", c))
+    table[[int.from_bytes(c, "big") for c in found if len(c) == size]] = True
+    return table
+
+
+SPACES, LETTERS_OF, MARKS_OF = ([_table(c, size) for size in (1, 2)] for c in (SPACE, LATIN, MARKS))
+LONG_SPACES = [int.from_bytes(c.encode(), "big") for c in map(chr, range(0x800, 0x3001)) if re.match(f"[{SPACE}]", c)]
+
+
+def piece_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where the pieces of some texts begin in their joined UTF-8 bytes; ``texts`` are the places where texts begin.
+
+    A piece ends before white space, and a word of plain letters also before a
+    punctuation mark.
+    """
+    space, letter = SPACES[0][data], LETTERS_OF[0][data]
+    wide = np.flatnonzero(data[:-1] >= 0xc2)
+    pair = data[wide].astype(np.int32) << 8 | data[wide + 1]
+    for flags, table in ((space, SPACES[1]), (letter, LETTERS_OF[1])):
+        at = wide[table[pair]]
+        flags[at] = flags[at + 1] = True
+    some = np.flatnonzero((pair >= 0xe100) & (pair < 0xe400))  # all white space of three bytes begins like this
+    at = wide[some]
+    at = at[np.isin(pair[some] << 8 | data[np.minimum(at + 2, len(data) - 1)], LONG_SPACES)]
+    space[at] = space[at + 1] = space[at + 2] = True
+
+    begins = np.zeros(len(data), bool)
+    begins[texts[texts < len(data)]] = True
+    after_space, after_letter = begins.copy(), ~begins
+    after_space[1:] |= space[:-1]
+    after_letter[1:] &= letter[:-1]
+    after_letter[:1] = False
+    words = np.flatnonzero(letter & ~after_letter)
+    ends = np.flatnonzero(MARKS_OF[0][data] & after_letter)
+    begins |= space & ~after_space
+    begins[ends[after_space[words[np.searchsorted(words, ends) - 1]]]] = True
+    return np.flatnonzero(begins)
+
+
 def share_vocabulary(spark: SparkSession, tokenizer_dir: str | None) -> Broadcast:
     """Broadcast the vocabulary file (under 2 MB, whatever the corpus); the folder defaults to TOKENIZER_DIR."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
@@ -96,17 +140,26 @@ class TokenEncoder:
         for piece in pieces.difference(other):
             self.known[piece] = self._ids(piece).tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: list[str | None] | pa.StringArray) -> list[bytes]:
         """The ids of every text, ``width`` bytes each; a null text has none."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        cut = [PIECES.findall(text or "") for text in texts]
-        fresh = set()
-        for pieces in cut:
-            fresh.update(filterfalse(self.known.__contains__, pieces))
+        texts = pa.array(texts, pa.string()).fill_null("")
+        places = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        if not len(places) or places[0] == places[-1]:
+            return [b""] * len(texts)
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[places[0]:places[-1]]
+        places = places - places[0]
+        starts = piece_starts(data, places[:-1])
+        pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int32)),
+                                             pa.py_buffer(data)).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
+        fresh = set(filterfalse(self.known.__contains__, distinct))
         self._learn(fresh)
-        ids = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        ids = pa.array(list(map(self.known.__getitem__, distinct)), pa.large_binary()).take(pieces.indices)
         for piece in fresh:
             if len(piece) > LONGEST:
                 del self.known[piece]
-        return ids
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(starts, places)].tolist()
+        data = memoryview(ids.buffers()[2])
+        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]

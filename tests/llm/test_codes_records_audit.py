@@ -107,6 +107,15 @@ def test_words_of_latin_letters_are_remembered_without_their_marks(vocabulary):
     assert " été" in encoder.known and " été!" not in encoder.known
 
 
+def test_texts_are_cut_on_their_joined_bytes():
+    texts = ["été, a  b", "", " x", "y.z\u3000\u00a0c ", "<|x|> n!"]
+    data = "".join(texts).encode()
+    places = np.cumsum([0, *(len(t.encode()) for t in texts)])[:-1]
+    starts = tokens.piece_starts(np.frombuffer(data, np.uint8), places).tolist()
+    assert [data[a:b].decode() for a, b in zip(starts, [*starts[1:], len(data)])] == [
+        "été", ",", " a", "  b", " x", "y", ".z", "\u3000\u00a0c", " ", "<|x|>", " n", "!"]
+
+
 def test_very_long_runs_are_encoded(vocabulary):
     encoder = TokenEncoder(vocabulary)
     spaces, letters = encoder.encode([" " * 1_000_000 + "x", "a" * 1_000_000])
