@@ -31,7 +31,7 @@ from ledgerlens.llm.tokens import share_vocabulary, worker_encoder
 
 END_OF_DOCUMENT = 0
 FILE_BYTES = 16 << 20  # text bytes a file; a task holds one file while reading
-ROWS = 500  # texts encoded together: their pieces are all in memory
+ROWS = 2000  # texts encoded together: their pieces are all in memory
 PLACES = pa.schema([("doc_id", pa.int64()), ("file", pa.string()), ("offset", pa.int64()), ("bytes", pa.int64()),
                     ("before", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -154,12 +153,12 @@ class TokenEncoder:
         pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int32)),
                                              pa.py_buffer(data)).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
-        fresh = set(filterfalse(self.known.__contains__, distinct))
-        self._learn(fresh)
-        ids = pa.array(list(map(self.known.__getitem__, distinct)), pa.large_binary()).take(pieces.indices)
-        for piece in fresh:
-            if len(piece) > LONGEST:
-                del self.known[piece]
+        values = list(map(self.known.get, distinct))
+        fresh = {distinct[i]: i for i, value in enumerate(values) if value is None}
+        self._learn(set(fresh))
+        for piece, i in fresh.items():
+            values[i] = self.known[piece] if len(piece) <= LONGEST else self.known.pop(piece)
+        ids = pa.array(values, pa.large_binary()).take(pieces.indices)
         ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(starts, places)].tolist()
         data = memoryview(ids.buffers()[2])
         return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
