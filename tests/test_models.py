@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import kmeans
-from ledgerlens.operators.features import anomaly_features
+from ledgerlens.operators.features import anomaly_features, rfm_features
 from ledgerlens.operators.isolation_forest import (
     fit_isolation_forest, forest_of, load_forest, score_isolation_forest)
 from ledgerlens.operators.joins import salted_join
@@ -65,6 +67,30 @@ def test_forest_paths_equal_walking_each_tree():
     assert forest.path_lengths(x).tolist() == pytest.approx([sum(walk(t, row) for t in range(5)) / 5 for row in x])
 
 
+def test_rfm_features_move_each_transaction_once(spark, tiny, capsys):
+    t = load_tables(spark, tiny)
+    rfm_features(t.txns, t.customers, t.products).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(transaction_id" not in plan and "category" not in "".join(
+        line for line in plan.splitlines() if "hashpartitioning(customer_id" in line and "_salt" not in line)
+
+
+def test_rfm_features_of_a_hot_buyer(spark, tiny):
+    """A made-up buyer with nearly all rows, some of them stored twice, and a product without a category."""
+    txns = load_tables(spark, tiny).txns.select("transaction_id", "customer_id", "product_id", "transaction_date",
+                                                "total_amount", "status").limit(0)
+    rows = [(f"T{i}", "HOT" if i % 10 else "C1", f"P{i % 7}", date(2024, 1, 1 + i % 9), 0.1, "Completed")
+            for i in range(3000)]
+    txns = spark.createDataFrame(rows + rows[:500], txns.schema)
+    products = spark.createDataFrame([(f"P{i}", f"made-up {i % 4}" if i else None) for i in range(6)],
+                                     "product_id string, category string")
+    customers = spark.createDataFrame([("HOT", "Gold", "Norway")],
+                                      "customer_id string, customer_tier string, country string")
+    got = {r["customer_id"]: r for r in rfm_features(txns, customers, products).collect()}
+    assert len(got) == 2 and got["HOT"]["frequency"] == 2700 and got["C1"]["frequency"] == 300
+    assert got["HOT"]["categories_purchased"] == 4 and got["HOT"]["monetary"] == 270.0 and got["HOT"]["recency"] == 0
+
+
 def test_features_are_found_without_a_shuffle_by_transaction(spark, tiny, capsys):
     anomaly_features(load_tables(spark, tiny).txns).explain()
     assert "hashpartitioning(transaction_id" not in capsys.readouterr().out
