@@ -185,6 +185,12 @@ def test_silhouette_sends_each_point_equally_often_however_many_there_are():
     assert block_count(4_000_000, cores=12) == block_count(100_000, cores=12) <= 12
 
 
+def test_silhouette_sends_a_point_no_more_often_than_busy_cores_need():
+    for cores in (1, 4, 12, 100):
+        blocks = block_count(3_000_000, cores)
+        assert blocks <= 3 or blocks * (blocks - 1) // 2 <= cores < blocks * (blocks + 1) // 2
+
+
 def test_injection_is_exact_and_partition_independent(spark):
     rows = [(f"T{i:06d}", 2, 10.0) for i in range(5000)]
     df = spark.createDataFrame(rows, "transaction_id string, quantity long, total_amount double")
