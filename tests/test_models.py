@@ -67,6 +67,21 @@ def test_forest_paths_equal_walking_each_tree():
     assert forest.path_lengths(x).tolist() == pytest.approx([sum(walk(t, row) for t in range(5)) / 5 for row in x])
 
 
+def test_forest_paths_with_many_leaves_and_values_on_a_threshold():
+    x = np.random.default_rng(3).uniform(size=(400, 2))
+    forest = forest_of(x, ["a", "b"], n_estimators=60, max_samples=256, seed=2)
+    x[:60, 0], x[60] = forest.threshold[:, 0], np.nan  # made up: on the first node's threshold, and no value at all
+    assert (forest.feature < 0).sum(1).max() > 64
+
+    def walk(t, row):
+        node = 0
+        while (f := forest.feature[t, node]) >= 0:
+            node = (forest.left if row[f] <= forest.threshold[t, node] else forest.right)[t, node]
+        return forest.value[t, node]
+
+    assert forest.path_lengths(x).tolist() == pytest.approx([sum(walk(t, row) for t in range(60)) / 60 for row in x])
+
+
 def test_rfm_features_move_each_transaction_once(spark, tiny, capsys):
     t = load_tables(spark, tiny)
     rfm_features(t.txns, t.customers, t.products).explain()
