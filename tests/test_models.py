@@ -82,6 +82,12 @@ def test_forest_paths_with_many_leaves_and_values_on_a_threshold():
     assert forest.path_lengths(x).tolist() == pytest.approx([sum(walk(t, row) for t in range(60)) / 60 for row in x])
 
 
+def test_detection_carries_only_the_columns_asked_for(spark, tiny):
+    found = models.detect(load_tables(spark, tiny).txns, n_estimators=5, carry=("transaction_date",))
+    assert "transaction_date" in found.flagged.columns
+    assert not {"product_id", "payment_method"} & set(found.scaled.columns)
+
+
 def test_rfm_features_move_each_transaction_once(spark, tiny, capsys):
     t = load_tables(spark, tiny)
     rfm_features(t.txns, t.customers, t.products).explain()
